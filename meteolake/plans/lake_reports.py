@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import peaks, readings, reports, summaries
+from meteolake.operators import (
+    formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
+)
 from meteolake.session import use_utc
+from meteolake.sources import tables
 from meteolake.sources.tables import observations
 
 
@@ -81,3 +84,77 @@ def run_stack_reports(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_final_dataset(spark: SparkSession, lake: str) -> DataFrame:
     return reports.final_dataset(_obs(spark, lake))
+
+
+def run_format_report(spark: SparkSession, lake: str) -> DataFrame:
+    return formatting.format_report(_obs(spark, lake))
+
+
+def run_validate_observations(spark: SparkSession, lake: str) -> DataFrame:
+    return quality.validate_observations(_obs(spark, lake))
+
+
+def run_city_name_variants(spark: SparkSession, lake: str) -> DataFrame:
+    return quality.city_name_variants(_obs(spark, lake))
+
+
+def run_same_name_distinct_sites(spark: SparkSession, lake: str) -> DataFrame:
+    return quality.same_name_distinct_sites(_obs(spark, lake))
+
+
+def run_late_arrivals(spark: SparkSession, lake: str, lateness_seconds: int = 86_400) -> DataFrame:
+    return quality.late_arrivals(_obs(spark, lake), lateness_seconds)
+
+
+def run_approx_distinct_locations_per_day(spark: SparkSession, lake: str) -> DataFrame:
+    return sketches.approx_distinct_locations_per_day(_obs(spark, lake))
+
+
+def run_approx_temperature_percentiles(spark: SparkSession, lake: str) -> DataFrame:
+    return sketches.approx_temperature_percentiles(_obs(spark, lake))
+
+
+def run_split_same_named_cities(spark: SparkSession, lake: str) -> DataFrame:
+    return sites.split_same_named_cities(_obs(spark, lake))
+
+
+def _requests_and_replies(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
+    use_utc(spark)
+    return tables.lookup_requests(spark, lake), tables.api_responses(spark, lake)
+
+
+def run_lookup_batch(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.lookup_batch(*_requests_and_replies(spark, lake))
+
+
+def run_lookup_by_city(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.lookup_by_city(*_requests_and_replies(spark, lake))
+
+
+def run_lookup_by_coordinates(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.lookup_by_coordinates(*_requests_and_replies(spark, lake))
+
+
+def run_acquire_observations(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.acquire_observations(*_requests_and_replies(spark, lake))
+
+
+def run_quarantine_bad_replies(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.unreadable_replies(*_requests_and_replies(spark, lake))
+
+
+def run_epoch_to_local_time(spark: SparkSession, lake: str, zone: str = "UTC") -> DataFrame:
+    return lookup.epoch_to_local_time(tables.api_responses(use_utc(spark), lake), zone)
+
+
+def run_build_request_urls(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.build_request_urls(tables.lookup_requests(use_utc(spark), lake))
+
+
+def run_validate_requests(spark: SparkSession, lake: str) -> DataFrame:
+    use_utc(spark)
+    return lookup.validate_requests(tables.lookup_requests(spark, lake), tables.places(spark, lake))
+
+
+def run_requests_from_places(spark: SparkSession, lake: str, mode: str = "city") -> DataFrame:
+    return lookup.requests_from_places(tables.places(use_utc(spark), lake), mode)
