@@ -7,15 +7,34 @@ which jobs pin to UTC with :func:`use_utc`.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def share_package_path(spark: SparkSession) -> SparkSession:
+    """Let Python workers import this package from where the driver found it.
+
+    Python workers start with their own search path; adding the package's
+    folder to the workers' environment makes the vectorised helpers
+    importable when the package sits on a shared path rather than being
+    installed or shipped with ``--py-files``.
+    """
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT] + paths)
+    return spark
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, as every job of this package expects."""
+    """Pin the session time zone to UTC, as every job of this package expects,
+    and make the package importable on Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
+    return share_package_path(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     they survive executor loss. The setting must be present: on a cluster it
     names a shared file system, never a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -25,8 +25,10 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    folder = os.path.join(scratch, "checkpoints")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", folder)
         .appName("meteolake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -34,10 +36,7 @@ def spark(scratch):
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
