@@ -16,6 +16,7 @@ from meteolake.operators import (
 from meteolake.session import use_utc
 from meteolake.sources import tables
 from meteolake.sources.tables import observations
+from meteolake.streaming import daily
 
 
 def _obs(spark: SparkSession, lake: str) -> DataFrame:
@@ -158,3 +159,15 @@ def run_validate_requests(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_requests_from_places(spark: SparkSession, lake: str, mode: str = "city") -> DataFrame:
     return lookup.requests_from_places(tables.places(use_utc(spark), lake), mode)
+
+
+def run_incremental_daily_summary(spark: SparkSession, lake: str) -> DataFrame:
+    return daily.incremental_daily_summary(_obs(spark, lake))
+
+
+def run_streaming_distinct_readings(spark: SparkSession, lake: str) -> DataFrame:
+    return daily.kept_distinct_readings(_obs(spark, lake))
+
+
+def run_streaming_late_rows(spark: SparkSession, lake: str) -> DataFrame:
+    return daily.late_rows(_obs(spark, lake))
