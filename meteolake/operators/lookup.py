@@ -54,9 +54,11 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
     """Per request: the number of distinct attempts and the highest attempt's reply.
 
     Identical repeated rows count once: repeats share their attempt number.
+    A request's attempt numbers form a small set, so one partial aggregation
+    and one shuffle suffice.
     """
     return replies.groupBy("request_id").agg(
-        F.countDistinct("attempt").cast("int").alias("attempts"),
+        F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
         F.max_by(F.struct("status", "body", "error"), "attempt").alias("last"),
     )
 

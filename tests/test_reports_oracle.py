@@ -60,3 +60,33 @@ def test_stack_reports_counts(spark):
     n_peaks = jobs.run_monthly_peak(spark, folder).count()
     by_report = {r["report"]: r["count"] for r in stacked.groupBy("report").count().collect()}
     assert by_report == {"reading": n_distinct, "monthly_peak": n_peaks, "summary": 1}
+
+
+def test_rank_within_month_splits_a_hot_group(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Made-up readings: one location holds most rows of one month, with ties and NULLs.
+    rows = []
+    for i in range(3000):
+        hi = None if i % 97 == 0 else float(i % 41)
+        rows.append((dt.datetime(2024, 5, 1 + i % 28, i % 24), float(i % 13), hi, 0.0, 1.0, 2.0,
+                     "Hot", "city", dt.datetime(2024, 6, 1)))
+    for i in range(200):
+        rows.append((dt.datetime(2024, 5 + i % 3, 2), 1.0, float(i % 7), 0.0, 1.0, 2.0,
+                     None if i % 2 else "Cold", "city", dt.datetime(2024, 6, 1)))
+    obs = spark.createDataFrame(rows, "timestamp timestamp, temp float, temp_max float, temp_min float, "
+                                      "latitude float, longitude float, city string, mode string, "
+                                      "landed_at timestamp")
+    ranked = peaks.rank_within_month(obs, partitions=8)
+    keys = ["location", "month_only", "date_time", "temperature", "max_temperature"]
+    w = Window.partitionBy("location", "month_only").orderBy(*peaks.peak_order())
+    plain = peaks._peak_candidates(obs, "month_only", peaks.month_of_year("date_time")).withColumn(
+        "rank", F.row_number().over(w))
+
+    def ranks(df):
+        return rows_of_spark(df.groupBy(*keys).agg(F.array_sort(F.collect_list("rank")).alias("r")))
+
+    assert_same_rows(ranks(ranked), ranks(plain))
