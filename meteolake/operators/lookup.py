@@ -263,3 +263,31 @@ SELECT req.request_id, req.mode,
     AS attempts
 FROM req LEFT JOIN agg USING (request_id) LEFT JOIN last USING (request_id)
 """
+
+
+def outcome_class() -> Column:
+    """How a request ended: ``unknown mode``, ``no reply``, ``status <code>``
+    or, when no reply came, ``error <kind>`` (the text before the first colon)."""
+    kind = F.trim(F.substring_index(F.col("error"), ":", 1))
+    return (
+        F.when(F.col("error").isin(UNKNOWN_MODE, NO_REPLY), F.col("error"))
+        .when(F.col("status").isNotNull(), F.concat(F.lit("status "), F.col("status").cast("string")))
+        .otherwise(F.concat(F.lit("error "), F.coalesce(kind, F.lit("unknown"))))
+    )
+
+
+def lookup_failure_report(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per UTC request day and final outcome: requests and attempts spent.
+
+    Shows which failures the retries recover from and what they cost.
+    Columns: day, outcome, requests, attempts.
+    """
+    from meteolake.functions.columns import utc_date
+
+    out = lookup_outcomes(requests, replies).join(
+        requests.select("request_id", "requested_at"), "request_id"
+    )
+    return (
+        out.groupBy(utc_date("requested_at").alias("day"), outcome_class().alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("attempts").alias("attempts"))
+    )

@@ -150,3 +150,43 @@ SELECT city, "timestamp", landed_at,
 FROM observations
 WHERE "timestamp" IS NOT NULL AND epoch_us(landed_at) - epoch_us("timestamp") > 86400000000
 """
+
+
+def stale_locations(places: DataFrame, observations: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Gazetteer names whose latest reading is older than ``max_age_days``
+    before the newest reading of all, or that have no reading at all.
+
+    Readings are reduced to one latest time per name before the join, so the
+    join sees one row per name on each side. Columns: city, latest_reading,
+    age_days (NULL when the name has no reading).
+    """
+    latest = (
+        observations.where(F.col("timestamp").isNotNull() & F.col("city").isNotNull())
+        .groupBy("city").agg(F.max("timestamp").alias("latest_reading"))
+    )
+    as_of = observations.agg(F.max("timestamp").alias("as_of"))
+    names = places.select("city").distinct()
+    age = F.floor(
+        (F.unix_micros("as_of") - F.unix_micros("latest_reading")) / F.lit(86_400_000_000)
+    ).cast("bigint")
+    return (
+        names.join(latest, "city", "left")
+        .crossJoin(F.broadcast(as_of))
+        .select("city", "latest_reading", age.alias("age_days"))
+        .where(F.col("latest_reading").isNull() | (F.col("age_days") > F.lit(max_age_days)))
+    )
+
+
+# Names without a reading in the last 30 days before the newest reading, as DuckDB SQL.
+STALE_LOCATIONS_SQL = """
+WITH latest AS (
+  SELECT city, max("timestamp") AS latest_reading FROM observations
+  WHERE "timestamp" IS NOT NULL AND city IS NOT NULL GROUP BY city),
+as_of AS (SELECT max("timestamp") AS as_of FROM observations),
+names AS (SELECT DISTINCT city FROM places)
+SELECT names.city, latest_reading,
+       CAST(floor((epoch_us(as_of) - epoch_us(latest_reading)) / 86400000000) AS BIGINT) AS age_days
+FROM names LEFT JOIN latest USING (city), as_of
+WHERE latest_reading IS NULL
+   OR floor((epoch_us(as_of) - epoch_us(latest_reading)) / 86400000000) > 30
+"""

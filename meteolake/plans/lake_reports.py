@@ -171,3 +171,15 @@ def run_streaming_distinct_readings(spark: SparkSession, lake: str) -> DataFrame
 
 def run_streaming_late_rows(spark: SparkSession, lake: str) -> DataFrame:
     return daily.late_rows(_obs(spark, lake))
+
+
+def run_hourly_temperature_profile(spark: SparkSession, lake: str) -> DataFrame:
+    return summaries.hourly_temperature_profile(_obs(spark, lake))
+
+
+def run_lookup_failure_report(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.lookup_failure_report(*_requests_and_replies(spark, lake))
+
+
+def run_stale_locations(spark: SparkSession, lake: str, max_age_days: int = 30) -> DataFrame:
+    return quality.stale_locations(tables.places(use_utc(spark), lake), _obs(spark, lake), max_age_days)
