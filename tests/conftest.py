@@ -4,11 +4,15 @@ import math
 import os
 import tempfile
 
+import sys
+
 import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
