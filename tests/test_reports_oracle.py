@@ -23,6 +23,7 @@ CASES = [
     (jobs.run_hottest_reading, readings.HOTTEST_READING_SQL),
     (jobs.run_duplicate_readings_report, readings.DUPLICATE_READINGS_REPORT_SQL),
     (jobs.run_final_dataset, reports.FINAL_DATASET_SQL),
+    (jobs.run_stack_reports, reports.STACK_REPORTS_SQL),
 ]
 
 
