@@ -15,12 +15,15 @@ NOT_AVAILABLE = "n/a"
 
 
 def fixed_decimals(c: str | Column, decimals: int) -> Column:
-    """Fixed-point text of a float; ``n/a`` for NULL or NaN; never ``-0.00``."""
+    """Fixed-point text of a float; ``n/a`` for NULL or NaN; never ``-0.00``.
+
+    A decimal cast rounds half away from zero and has no negative zero; values
+    too large for it fall back to Java formatting.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    # Negative zero would otherwise print with a minus sign.
-    value = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-    text = F.format_string(f"%.{decimals}f", value)
-    return F.when(c.isNull() | F.isnan(c), F.lit(NOT_AVAILABLE)).otherwise(text)
+    as_decimal = c.try_cast(f"decimal(38,{decimals})").cast("string")
+    fallback = F.format_string(f"%.{decimals}f", c.cast("double"))
+    return F.when(c.isNull() | F.isnan(c), F.lit(NOT_AVAILABLE)).otherwise(F.coalesce(as_decimal, fallback))
 
 
 def _line(label: str, value: Column, suffix: str = "") -> Column:
