@@ -28,7 +28,6 @@ from meteolake.functions.columns import month_of_year, nan_to_null
 from meteolake.operators.peaks import top_per_group
 from meteolake.schemas import REPORT_COLUMNS, REPORT_TYPES
 
-PEAK_COLUMNS = ["location", "date_time", "temperature", "max_temperature", "month_only"]
 
 
 def _peak_key() -> Column:
