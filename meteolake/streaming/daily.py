@@ -104,7 +104,7 @@ def late_rows(observations: DataFrame, lateness_seconds: int = 86_400) -> DataFr
 
 
 def _stream_readings(source: DataFrame, lateness: str) -> DataFrame:
-    # Judge late rows against the watermark of the current run, as the daily
+    # Test rows for lateness against the watermark of the current run, as the daily
     # rule says; Spark's default for chained stateful operators uses the
     # previous run's watermark.
     source.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
