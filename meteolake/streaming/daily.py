@@ -14,9 +14,11 @@ Two ways to compute the same thing:
   one-day event-time window, append mode, ``availableNow`` trigger, one
   landing file per micro-batch). State lives in the checkpoint, so a restart
   neither repeats nor skips rows, and each closed day is appended once.
+* :func:`start_late_rows_stream` is the side output the native stream lacks:
+  a ``foreachBatch`` job that keeps each run's maximum reading time in a
+  small table and writes the run's late rows with its watermark.
 * :func:`replay_daily_runs` recomputes every run's watermark declaratively
-  over a whole table, for backfills, audits and the late-row report that the
-  stream drops silently. The per-run maxima form a table with one row per
+  over a whole table, for backfills and audits. The per-run maxima form a table with one row per
   landing day, which is the only thing ranked in a single partition; the
   rows themselves are only filtered and aggregated.
 """
@@ -149,3 +151,46 @@ def start_distinct_readings_stream(source: DataFrame, out_dir: str, checkpoint:
         .option("path", out_dir).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
+
+
+def start_late_rows_stream(source: DataFrame, out_dir: str, runs_dir: str, checkpoint: str,
+                           lateness_seconds: int = 86_400) -> StreamingQuery:
+    """Side output of the daily runs: every late row with its run's watermark.
+
+    Each micro-batch is one run. The greatest reading time of every run is
+    kept in a small Parquet table at ``runs_dir`` (one row per run); a run's
+    watermark is the greatest time of the runs before it minus the lateness.
+    Late rows go to ``out_dir/batch_id=<id>`` and the run's maximum to
+    ``runs_dir/batch_id=<id>``, both overwritten when a batch is replayed, so
+    a restart neither repeats nor skips a run.
+    """
+    spark = source.sparkSession
+    lateness_micros = lateness_seconds * 1_000_000
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            earlier = spark.read.parquet(runs_dir).where(F.col("batch_id") < batch_id)
+        except Exception:
+            earlier = None
+        rows = batch.where(F.col("timestamp").isNotNull())
+        if earlier is None:
+            late = rows.limit(0).select("city", "timestamp", "landed_at",
+                                        F.lit(None).cast("timestamp").alias("watermark"))
+        else:
+            mark = earlier.agg(
+                F.timestamp_micros(F.unix_micros(F.max("run_max")) - F.lit(lateness_micros)).alias("watermark")
+            )
+            late = (
+                rows.crossJoin(F.broadcast(mark))
+                .where(F.col("timestamp") < F.col("watermark"))
+                .select("city", "timestamp", "landed_at", "watermark")
+            )
+        late.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+        rows.agg(F.max("timestamp").alias("run_max")).write.mode("overwrite").parquet(
+            f"{runs_dir.rstrip('/')}/batch_id={batch_id}"
+        )
+
+    return (
+        source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+        .trigger(availableNow=True).start()
+    )

@@ -80,6 +80,7 @@ def test_stream_equals_replay_across_restart(spark, scratch):
     os.makedirs(source)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     dout, dckpt = os.path.join(work, "distinct"), os.path.join(work, "dckpt")
+    lout, lruns, lckpt = (os.path.join(work, n) for n in ("late", "runs", "lckpt"))
     for batch in (files[:2], files[2:]):
         for path in batch:
             shutil.copy2(path, os.path.join(source, os.path.basename(os.path.dirname(path)) + ".parquet"))
@@ -87,9 +88,13 @@ def test_stream_equals_replay_across_restart(spark, scratch):
         daily.start_daily_summary_stream(stream, out, ckpt).awaitTermination()
         stream = daily.observation_stream(spark, source, obs.schema)
         daily.start_distinct_readings_stream(stream, dout, dckpt).awaitTermination()
+        stream = daily.observation_stream(spark, source, obs.schema)
+        daily.start_late_rows_stream(stream, lout, lruns, lckpt).awaitTermination()
     got = spark.read.parquet(out)
     expected = daily.incremental_daily_summary(obs)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
     got_distinct = spark.read.parquet(dout).drop("landed_at")
     assert_same_rows(rows_of_spark(got_distinct),
                      rows_of_spark(daily.kept_distinct_readings(obs).drop("landed_at")))
+    got_late = spark.read.parquet(lout).drop("batch_id")
+    assert_same_rows(rows_of_spark(got_late), rows_of_spark(daily.late_rows(obs)))
