@@ -194,3 +194,109 @@ def start_late_rows_stream(source: DataFrame, out_dir: str, runs_dir: str, check
         source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
         .trigger(availableNow=True).start()
     )
+
+
+_RUNS_SCHEMA = "run date, run_max timestamp, batch_id long"
+_DISTINCT_SCHEMA = (
+    "location string, date_time timestamp, temperature float, max_temperature float, "
+    "min_temperature float, landed_at timestamp, day date, batch_id long"
+)
+_DAYS_SCHEMA = (
+    "day date, average_temperature double, minimum_temperature float, "
+    "loc_min_temperature string, loc_max_temperature string, batch_id long"
+)
+_LATE_SCHEMA = "city string, timestamp timestamp, landed_at timestamp, watermark timestamp, batch_id long"
+
+
+def _state(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
+    """Rows of a state table written by batches before ``before``; empty if none yet."""
+    try:
+        table = spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return table.where(F.col("batch_id") < before)
+
+
+def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    cond = [left[k].eqNullSafe(right[k]) for k in keys]
+    return left.join(right, cond, "left_anti")
+
+
+def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
+                     lateness_seconds: int = 86_400) -> StreamingQuery:
+    """Incremental daily runs over a stream of observations, exact for any
+    micro-batch size.
+
+    A micro-batch may hold several landing days or part of one; every row is
+    judged against the watermark of its own run (the greatest reading time of
+    earlier runs minus the lateness), using a small state table of per-run
+    maxima. Outputs under ``out_root``, each partitioned by batch id and
+    overwritten when a batch is replayed:
+
+    * ``late``: late rows with their run's watermark;
+    * ``distinct``: each distinct kept reading once, at its first arrival;
+    * ``days``: each day's summary over its kept distinct readings, written
+      once, in the batch whose runs move the watermark past the day's end.
+    """
+    spark = source.sparkSession
+    root = out_root.rstrip("/")
+    late_micros = F.lit(lateness_seconds * 1_000_000)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("timestamp").isNotNull()).withColumn("run", utc_date("landed_at")).persist()
+        try:
+            earlier_runs = _state(spark, f"{root}/runs", _RUNS_SCHEMA, batch_id).select("run", "run_max")
+            batch_runs = rows.groupBy("run").agg(F.max("timestamp").alias("run_max"))
+            all_runs = earlier_runs.unionByName(batch_runs).groupBy("run").agg(F.max("run_max").alias("run_max"))
+            before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+            marks = all_runs.select(
+                "run",
+                F.timestamp_micros(F.unix_micros(F.max("run_max").over(before)) - late_micros).alias("watermark"),
+            )
+            # One row per landing day: bounded by the calendar.
+            marked = rows.join(F.broadcast(marks), "run")
+            is_late = F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False))
+
+            (marked.where(is_late).select("city", "timestamp", "landed_at", "watermark")
+             .write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}"))
+
+            kept = (
+                _readings_with_landing(marked.where(~is_late))
+                .groupBy(*READING_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+            )
+            known = _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id).select(*READING_COLUMNS)
+            fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
+            fresh.write.mode("overwrite").parquet(f"{root}/distinct/batch_id={batch_id}")
+
+            closed_until = all_runs.agg(
+                F.timestamp_micros(F.unix_micros(F.max("run_max")) - late_micros).alias("closed_until")
+            )
+            emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
+            distinct = _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
+            day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
+            (
+                distinct.groupBy("day").agg(*summary_measures())
+                .crossJoin(F.broadcast(closed_until))
+                .where(day_end <= F.unix_micros("closed_until"))
+                .drop("closed_until")
+                .join(emitted, "day", "left_anti")
+                .write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
+            )
+            batch_runs.write.mode("overwrite").parquet(f"{root}/runs/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return (
+        source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+        .trigger(availableNow=True).start()
+    )
+
+
+def read_daily_runs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The outputs of :func:`start_daily_runs`, without their batch ids."""
+    root = out_root.rstrip("/")
+    return {
+        "days": spark.read.schema(_DAYS_SCHEMA).parquet(f"{root}/days").drop("batch_id"),
+        "distinct": spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{root}/distinct").drop("batch_id", "day"),
+        "late": spark.read.schema(_LATE_SCHEMA).parquet(f"{root}/late").drop("batch_id"),
+    }

@@ -98,3 +98,36 @@ def test_stream_equals_replay_across_restart(spark, scratch):
                      rows_of_spark(daily.kept_distinct_readings(obs).drop("landed_at")))
     got_late = spark.read.parquet(lout).drop("batch_id")
     assert_same_rows(rows_of_spark(got_late), rows_of_spark(daily.late_rows(obs)))
+
+
+def test_daily_runs_job_equals_replay_for_any_batching(spark, scratch):
+    rows = _rows()
+    obs = spark.createDataFrame(rows, SCHEMA)
+    expected = {
+        "days": rows_of_spark(daily.incremental_daily_summary(obs)),
+        "distinct": rows_of_spark(daily.kept_distinct_readings(obs)),
+        "late": rows_of_spark(daily.late_rows(obs)),
+    }
+    runs = sorted({r[8].date() for r in rows})
+    for files_per_batch in (1, 3):
+        work = tempfile.mkdtemp(dir=scratch, prefix="runs-")
+        source = os.path.join(work, "source")
+        os.makedirs(source)
+        for i, day in enumerate(runs):
+            part = spark.createDataFrame([r for r in rows if r[8].date() == day], SCHEMA)
+            part.coalesce(1).write.parquet(os.path.join(work, f"staged{i}"))
+        halves = (runs[:2], runs[2:])
+        for half in halves:
+            for day in half:
+                i = runs.index(day)
+                folder = os.path.join(work, f"staged{i}")
+                name = [n for n in os.listdir(folder) if n.endswith(".parquet")][0]
+                dst = os.path.join(source, f"run{i}.parquet")
+                shutil.copy2(os.path.join(folder, name), dst)
+                stamp = dt.datetime.combine(day, dt.time()).timestamp()
+                os.utime(dst, (stamp, stamp))
+            stream = daily.observation_stream(spark, source, obs.schema, files_per_batch)
+            daily.start_daily_runs(stream, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
+        got = daily.read_daily_runs(spark, os.path.join(work, "out"))
+        for name, rows_expected in expected.items():
+            assert_same_rows(rows_of_spark(got[name]), rows_expected)
