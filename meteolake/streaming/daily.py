@@ -14,6 +14,9 @@ Two ways to compute the same thing:
   one-day event-time window, append mode, ``availableNow`` trigger, one
   landing file per micro-batch). State lives in the checkpoint, so a restart
   neither repeats nor skips rows, and each closed day is appended once.
+* :func:`start_daily_runs` applies the same rule exactly whatever the
+  micro-batch boundaries (a batch may hold many landing days), keeping small
+  state tables of per-run maxima, distinct readings and emitted days.
 * :func:`start_late_rows_stream` is the side output the native stream lacks:
   a ``foreachBatch`` job that keeps each run's maximum reading time in a
   small table and writes the run's late rows with its watermark.
@@ -264,21 +267,39 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
                 _readings_with_landing(marked.where(~is_late))
                 .groupBy(*READING_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
             )
-            known = _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id).select(*READING_COLUMNS)
+            # Kept rows are never older than the lowest watermark of the batch's
+            # runs, so only state from that day on can hold their repeats.
+            batch_marks = marks.join(batch_runs.select("run"), "run")
+            oldest = batch_marks.agg(
+                F.when(F.count(F.lit(1)) == F.count("watermark"), F.min(utc_date("watermark"))).alias("from_day")
+            )
+            known = (
+                _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id)
+                .crossJoin(F.broadcast(oldest))
+                .where(F.col("from_day").isNull() | (F.col("day") >= F.col("from_day")))
+                .select(*READING_COLUMNS)
+            )
             fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
             fresh.write.mode("overwrite").parquet(f"{root}/distinct/batch_id={batch_id}")
 
-            closed_until = all_runs.agg(
+            # Days whose end the watermark passes in this batch: after the
+            # earlier batches' runs it stood at ``closed_before``.
+            bounds = all_runs.agg(
                 F.timestamp_micros(F.unix_micros(F.max("run_max")) - late_micros).alias("closed_until")
-            )
+            ).crossJoin(earlier_runs.agg(
+                F.timestamp_micros(F.unix_micros(F.max("run_max")) - late_micros).alias("closed_before")
+            ))
             emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
-            distinct = _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
             day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
-            (
-                distinct.groupBy("day").agg(*summary_measures())
-                .crossJoin(F.broadcast(closed_until))
+            closing = (
+                _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
+                .crossJoin(F.broadcast(bounds))
                 .where(day_end <= F.unix_micros("closed_until"))
-                .drop("closed_until")
+                .where(F.col("closed_before").isNull() | (day_end > F.unix_micros("closed_before")))
+                .select(*READING_COLUMNS, "day")
+            )
+            (
+                closing.groupBy("day").agg(*summary_measures())
                 .join(emitted, "day", "left_anti")
                 .write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
             )
