@@ -291,3 +291,24 @@ def lookup_failure_report(requests: DataFrame, replies: DataFrame) -> DataFrame:
         out.groupBy(utc_date("requested_at").alias("day"), outcome_class().alias("outcome"))
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("attempts").alias("attempts"))
     )
+
+
+def reply_latency_report(requests: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC request day and usable mode: requests that got a reply and the
+    approximate median and 95th percentile of seconds from the request to its
+    final attempt's reply, to watch the service's responsiveness.
+
+    Columns: day, mode, requests, p50_seconds, p95_seconds.
+    """
+    from meteolake.functions.columns import utc_date
+
+    final = replies.groupBy("request_id").agg(F.max_by("received_at", "attempt").alias("received_at"))
+    req = requests.select("request_id", normalized_mode("mode").alias("mode"), "requested_at")
+    seconds = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000)
+    q = F.percentile_approx(seconds, [0.5, 0.95], accuracy)
+    return (
+        req.where(usable(F.col("mode"))).join(final, "request_id")
+        .groupBy(utc_date("requested_at").alias("day"), "mode")
+        .agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
+        .select("day", "mode", "requests", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
+    )

@@ -183,3 +183,7 @@ def run_lookup_failure_report(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_stale_locations(spark: SparkSession, lake: str, max_age_days: int = 30) -> DataFrame:
     return quality.stale_locations(tables.places(use_utc(spark), lake), _obs(spark, lake), max_age_days)
+
+
+def run_reply_latency_report(spark: SparkSession, lake: str) -> DataFrame:
+    return lookup.reply_latency_report(*_requests_and_replies(spark, lake))

@@ -54,3 +54,27 @@ def test_lookup_failure_report_brute_force(spark):
         c[1] += r.attempts
     expected = [(d, o, n, a) for (d, o), (n, a) in counts.items()]
     assert_same_rows(rows_of_spark(jobs.run_lookup_failure_report(spark, folder)), expected)
+
+
+def test_reply_latency_report_rank_tolerance(spark):
+    import math
+
+    folder = lake("odd")
+    groups = {}
+    for day, mode, secs in rows_of_duck(duck(folder), """
+        WITH f AS (SELECT request_id, arg_max(received_at, attempt) AS received_at
+                   FROM api_responses GROUP BY request_id)
+        SELECT CAST(timezone('UTC', r.requested_at) AS DATE), lower(trim(r.mode, ' \t\n\r')),
+               (epoch_us(f.received_at) - epoch_us(r.requested_at)) / 1000000.0
+        FROM lookup_requests r JOIN f USING (request_id)
+        WHERE lower(trim(r.mode, ' \t\n\r')) IN ('city', 'location')"""):
+        groups.setdefault((day, mode), []).append(float(secs))
+    actual = rows_of_spark(jobs.run_reply_latency_report(spark, folder))
+    assert len(actual) == len(groups)
+    for day, mode, n, p50, p95 in actual:
+        values = sorted(groups[(day, mode)])
+        assert n == len(values)
+        for q, v in ((0.5, p50), (0.95, p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-9, abs_tol=1e-6)]
+            assert any(abs(r - target) <= max(1, 0.01 * n) for r in ranks), (day, mode, q, v)
