@@ -112,6 +112,16 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+# Epoch seconds beyond this magnitude (about year 5000) cannot be a reading time.
+_MAX_EPOCH_SECONDS = 100_000_000_000
+
+
+def epoch_seconds_to_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; NULL when out of any plausible range,
+    so one absurd value cannot fail the query."""
+    return F.when(F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+
+
 def lookup_by_coordinates(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Outcomes of location-mode requests; the reply names the city."""
     out = lookup_outcomes(requests, replies).where(F.col("mode") == "location")
@@ -145,7 +155,7 @@ def flatten_replies(replies_with_mode: DataFrame) -> DataFrame:
     p = _parsed(F.col("body"))
     return replies_with_mode.where(is_json_object(F.col("body"))).select(
         "request_id", "mode",
-        F.timestamp_seconds(p.getField("dt")).alias("timestamp"),
+        epoch_seconds_to_timestamp(p.getField("dt")).alias("timestamp"),
         p.getField("main").getField("temp").alias("temp"),
         p.getField("main").getField("temp_max").alias("temp_max"),
         p.getField("main").getField("temp_min").alias("temp_min"),
@@ -177,7 +187,7 @@ def epoch_to_local_time(replies: DataFrame, zone: str = "UTC") -> DataFrame:
     Requires a UTC session, as set by the jobs.
     """
     dt = F.from_json(F.col("body"), "dt BIGINT").getField("dt")
-    local = F.date_format(F.from_utc_timestamp(F.timestamp_seconds(F.col("dt")), zone),
+    local = F.date_format(F.from_utc_timestamp(epoch_seconds_to_timestamp(F.col("dt")), zone),
                           "yyyy-MM-dd HH:mm:ss")
     return (
         replies.where(F.col("status") == 200)

@@ -157,3 +157,16 @@ def test_requests_from_places(spark, tables):
     assert len({r.request_id for r in city}) == len(city)
     assert sorted((r.latitude, r.longitude) for r in loc) == sorted((p.latitude, p.longitude) for p in places)
     assert len({r.request_id for r in loc}) == len(loc)
+
+
+def test_absurd_epoch_gives_null_not_failure(spark):
+    # Made-up replies: one with an impossible reading time.
+    requests = spark.createDataFrame([(1, "city", "A", None, None), (2, "city", "B", None, None)],
+                                     "request_id bigint, mode string, city string, latitude double, longitude double")
+    replies = spark.createDataFrame(
+        [(1, 1, 200, '{"dt": 1e30, "name": "A"}', None), (2, 1, 200, '{"dt": 1700000000, "name": "B"}', None)],
+        "request_id bigint, attempt int, status int, body string, error string")
+    got = {r.request_id: r.timestamp for r in lookup.acquire_observations(requests, replies).collect()}
+    assert got[1] is None and got[2] is not None
+    local = {r.request_id: r.local_time for r in lookup.epoch_to_local_time(replies).collect()}
+    assert local[1] is None and local[2] == "2023-11-14 22:13:20"
