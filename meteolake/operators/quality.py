@@ -157,21 +157,19 @@ def stale_locations(places: DataFrame, observations: DataFrame, max_age_days: in
     before the newest reading of all, or that have no reading at all.
 
     Readings are reduced to one latest time per name before the join, so the
-    join sees one row per name on each side. Columns: city, latest_reading,
-    age_days (NULL when the name has no reading).
+    join sees one row per name on each side; the newest reading of all is a
+    scalar subquery. Columns: city, latest_reading, age_days (NULL when the
+    name has no reading).
     """
     latest = (
         observations.where(F.col("timestamp").isNotNull() & F.col("city").isNotNull())
         .groupBy("city").agg(F.max("timestamp").alias("latest_reading"))
     )
-    as_of = observations.agg(F.max("timestamp").alias("as_of"))
+    as_of = observations.agg(F.unix_micros(F.max("timestamp"))).scalar()
     names = places.select("city").distinct()
-    age = F.floor(
-        (F.unix_micros("as_of") - F.unix_micros("latest_reading")) / F.lit(86_400_000_000)
-    ).cast("bigint")
+    age = F.floor((as_of - F.unix_micros("latest_reading")) / F.lit(86_400_000_000)).cast("bigint")
     return (
         names.join(latest, "city", "left")
-        .crossJoin(F.broadcast(as_of))
         .select("city", "latest_reading", age.alias("age_days"))
         .where(F.col("latest_reading").isNull() | (F.col("age_days") > F.lit(max_age_days)))
     )

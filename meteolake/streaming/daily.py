@@ -57,11 +57,11 @@ def replay_daily_runs(observations: DataFrame, lateness_seconds: int = 86_400) -
     return marked.withColumn("late", late)
 
 
-def _final_watermark(observations: DataFrame, lateness_seconds: int) -> DataFrame:
+def _final_watermark_micros(observations: DataFrame, lateness_seconds: int):
+    """The watermark after the last run, in epoch microseconds, as a scalar subquery."""
     return observations.where(F.col("timestamp").isNotNull()).agg(
-        F.timestamp_micros(F.unix_micros(F.max("timestamp")) - F.lit(lateness_seconds * 1_000_000))
-        .alias("final_watermark")
-    )
+        F.unix_micros(F.max("timestamp")) - F.lit(lateness_seconds * 1_000_000)
+    ).scalar()
 
 
 def _readings_with_landing(observations: DataFrame) -> DataFrame:
@@ -89,14 +89,10 @@ def kept_distinct_readings(observations: DataFrame, lateness_seconds: int = 86_4
 def incremental_daily_summary(observations: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
     """Per closed UTC day, the summary measures over its kept distinct readings."""
     distinct = kept_distinct_readings(observations, lateness_seconds).drop("landed_at")
-    closed = _final_watermark(observations, lateness_seconds)
+    closed_until = _final_watermark_micros(observations, lateness_seconds)
     per_day = distinct.groupBy(utc_date("date_time").alias("day")).agg(*summary_measures())
     day_end_micros = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
-    return (
-        per_day.crossJoin(F.broadcast(closed))
-        .where(day_end_micros <= F.unix_micros("final_watermark"))
-        .drop("final_watermark")
-    )
+    return per_day.where(day_end_micros <= closed_until)
 
 
 def late_rows(observations: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
@@ -181,12 +177,11 @@ def start_late_rows_stream(source: DataFrame, out_dir: str, runs_dir: str, check
                                         F.lit(None).cast("timestamp").alias("watermark"))
         else:
             mark = earlier.agg(
-                F.timestamp_micros(F.unix_micros(F.max("run_max")) - F.lit(lateness_micros)).alias("watermark")
-            )
+                F.timestamp_micros(F.unix_micros(F.max("run_max")) - F.lit(lateness_micros))
+            ).scalar()
             late = (
-                rows.crossJoin(F.broadcast(mark))
-                .where(F.col("timestamp") < F.col("watermark"))
-                .select("city", "timestamp", "landed_at", "watermark")
+                rows.where(F.col("timestamp") < mark)
+                .select("city", "timestamp", "landed_at", mark.alias("watermark"))
             )
         late.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
         rows.agg(F.max("timestamp").alias("run_max")).write.mode("overwrite").parquet(
@@ -270,13 +265,12 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
             # Kept rows are never older than the lowest watermark of the batch's
             # runs, so only state from that day on can hold their repeats.
             batch_marks = marks.join(batch_runs.select("run"), "run")
-            oldest = batch_marks.agg(
-                F.when(F.count(F.lit(1)) == F.count("watermark"), F.min(utc_date("watermark"))).alias("from_day")
-            )
+            from_day = batch_marks.agg(
+                F.when(F.count(F.lit(1)) == F.count("watermark"), F.min(utc_date("watermark")))
+            ).scalar()
             known = (
                 _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id)
-                .crossJoin(F.broadcast(oldest))
-                .where(F.col("from_day").isNull() | (F.col("day") >= F.col("from_day")))
+                .where(from_day.isNull() | (F.col("day") >= from_day))
                 .select(*READING_COLUMNS)
             )
             fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
@@ -284,18 +278,14 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
 
             # Days whose end the watermark passes in this batch: after the
             # earlier batches' runs it stood at ``closed_before``.
-            bounds = all_runs.agg(
-                F.timestamp_micros(F.unix_micros(F.max("run_max")) - late_micros).alias("closed_until")
-            ).crossJoin(earlier_runs.agg(
-                F.timestamp_micros(F.unix_micros(F.max("run_max")) - late_micros).alias("closed_before")
-            ))
+            closed_until = all_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
+            closed_before = earlier_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
             emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
             day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
             closing = (
                 _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
-                .crossJoin(F.broadcast(bounds))
-                .where(day_end <= F.unix_micros("closed_until"))
-                .where(F.col("closed_before").isNull() | (day_end > F.unix_micros("closed_before")))
+                .where(day_end <= closed_until)
+                .where(closed_before.isNull() | (day_end > closed_before))
                 .select(*READING_COLUMNS, "day")
             )
             (
