@@ -5,33 +5,98 @@ points; two points are linked when both coordinates differ by at most
 ``max_degrees``, and a site is a connected group of points. Each point is
 labelled with its site's least point (by latitude, then longitude).
 
-Rows are first reduced to distinct points with their row counts, a partial
-aggregation, so the per-name grouping handles points, not readings: a name
-has as many points as places and coordinate spellings the service reports,
-however many readings it has. Within a name, points are swept in latitude
-order and only pairs inside the latitude band are compared; components are
-kept with a union-find.
+The work is done on a grid of ``max_degrees``-sized cells:
+
+* rows are reduced to distinct points with their row counts (a partial
+  aggregation), so nothing below depends on the reading volume;
+* two points in one cell are always linked, so a cell is a unit;
+* side-by-side cells are linked exactly when their facing extremes are
+  close enough (one row per cell);
+* diagonal cells are linked when some point of one dominates a shifted
+  point of the other, found with a running maximum (or minimum) in a window
+  over the two cells' points, never by pairing points;
+* components are then found per name over cells with a union-find; a name
+  has at most 180 x 360 one-degree cells, whatever the data volume.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SITE_SCHEMA = (
-    "city string, latitude float, longitude float, "
-    "site_latitude float, site_longitude float, readings bigint"
-)
+_LABEL_SCHEMA = "city string, ci long, cj long, site_latitude float, site_longitude float"
+
+
+def _cell(c: str, size: float) -> Column:
+    return F.floor(F.col(c).cast("double") / F.lit(size)).cast("long")
+
+
+def _points(observations: DataFrame, size: float) -> DataFrame:
+    return (
+        observations.where(
+            F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        )
+        .groupBy("city", "latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("readings"))
+        .withColumn("ci", _cell("latitude", size))
+        .withColumn("cj", _cell("longitude", size))
+        .withColumn("lat", F.col("latitude").cast("double"))
+        .withColumn("lon", F.col("longitude").cast("double"))
+    )
+
+
+def _side_links(cells: DataFrame, size: float) -> DataFrame:
+    a, b = cells.alias("a"), cells.alias("b")
+    same_city = F.col("a.city") == F.col("b.city")
+    horizontal = a.join(b, same_city & (F.col("b.ci") == F.col("a.ci")) & (F.col("b.cj") == F.col("a.cj") + 1)
+                        & (F.col("b.min_lon") - F.col("a.max_lon") <= size))
+    vertical = a.join(b, same_city & (F.col("b.ci") == F.col("a.ci") + 1) & (F.col("b.cj") == F.col("a.cj"))
+                      & (F.col("b.min_lat") - F.col("a.max_lat") <= size))
+    cols = [F.col("a.city").alias("city"), F.col("a.ci").alias("ci"), F.col("a.cj").alias("cj"),
+            F.col("b.ci").alias("bci"), F.col("b.cj").alias("bcj")]
+    return horizontal.select(*cols).unionByName(vertical.select(*cols))
 
 
-def _label_sites(points: pd.DataFrame, max_degrees: float) -> pd.DataFrame:
-    points = points.sort_values(["latitude", "longitude"], kind="mergesort").reset_index(drop=True)
-    lat = points["latitude"].to_numpy(dtype=np.float32)
-    lon = points["longitude"].to_numpy(dtype=np.float32)
-    n = len(points)
-    parent = np.arange(n)
+def _diagonal_links(points: DataFrame, cells: DataFrame, size: float, step: int) -> DataFrame:
+    """Links between cell (ci, cj) and cell (ci + 1, cj + step), step = +1 or -1.
+
+    A point p of the lower cell and q of the upper one are linked when
+    p.lat >= q.lat - size and, for step +1, p.lon >= q.lon - size (for step
+    -1, p.lon <= q.lon + size). Walking both cells' points by that latitude
+    key, highest first, a running extreme of p.lon decides each q.
+    """
+    # Upper-cell points, keyed by their lower partner cell, kept only where that cell exists.
+    upper = (
+        points.select("city", (F.col("ci") - 1).alias("ci"), (F.col("cj") - step).alias("cj"),
+                      (F.col("lat") - F.lit(size)).alias("key"),
+                      (F.col("lon") - F.lit(step * size)).alias("val"), F.lit(1).alias("tag"))
+        .join(cells.select("city", "ci", "cj"), ["city", "ci", "cj"], "left_semi")
+    )
+    lower = (
+        points.select("city", "ci", "cj", F.col("lat").alias("key"), F.col("lon").alias("val"),
+                      F.lit(0).alias("tag"))
+        .join(upper.select("city", "ci", "cj").distinct(), ["city", "ci", "cj"], "left_semi")
+    )
+    rows = lower.unionByName(upper)
+    walk = (
+        Window.partitionBy("city", "ci", "cj").orderBy(F.col("key").desc(), F.col("tag").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    lower_val = F.when(F.col("tag") == 0, F.col("val"))
+    best = F.max(lower_val).over(walk) if step > 0 else F.min(lower_val).over(walk)
+    hit = (F.col("tag") == 1) & (best >= F.col("val") if step > 0 else best <= F.col("val"))
+    return (
+        rows.withColumn("_hit", hit).where("_hit")
+        .select("city", "ci", "cj", (F.col("ci") + 1).alias("bci"), (F.col("cj") + step).alias("bcj"))
+        .distinct()
+    )
+
+
+def _label_cells(graph: pd.DataFrame) -> pd.DataFrame:
+    nodes = graph[graph["kind"] == "cell"]
+    index = {(ci, cj): k for k, (ci, cj) in enumerate(zip(nodes["ci"], nodes["cj"]))}
+    parent = list(range(len(index)))
 
     def find(i: int) -> int:
         while parent[i] != i:
@@ -39,36 +104,54 @@ def _label_sites(points: pd.DataFrame, max_degrees: float) -> pd.DataFrame:
             i = parent[i]
         return i
 
-    limit = np.float32(max_degrees)
-    for i in range(n):
-        j = i + 1
-        while j < n and np.float32(lat[j] - lat[i]) <= limit:
-            if abs(np.float32(lon[j] - lon[i])) <= limit:
-                a, b = find(i), find(j)
-                if a != b:
-                    # Points are sorted, so the smaller index is the least point.
-                    parent[max(a, b)] = min(a, b)
-            j += 1
-    roots = np.array([find(i) for i in range(n)], dtype=np.int64)
+    links = graph[graph["kind"] == "link"]
+    for ci, cj, bci, bcj in zip(links["ci"], links["cj"], links["bci"], links["bcj"]):
+        a, b = find(index[(ci, cj)]), find(index[(bci, bcj)])
+        if a != b:
+            parent[a] = b
+    reps = list(zip(nodes["rep_lat"], nodes["rep_lon"]))
+    least: dict[int, tuple] = {}
+    for k, rep in enumerate(reps):
+        root = find(k)
+        if root not in least or rep < least[root]:
+            least[root] = rep
+    labels = [least[find(k)] for k in range(len(reps))]
     return pd.DataFrame({
-        "city": points["city"],
-        "latitude": lat,
-        "longitude": lon,
-        "site_latitude": lat[roots] if n else lat,
-        "site_longitude": lon[roots] if n else lon,
-        "readings": points["readings"].astype("int64"),
+        "city": nodes["city"].to_numpy(),
+        "ci": nodes["ci"].to_numpy(),
+        "cj": nodes["cj"].to_numpy(),
+        "site_latitude": [lab[0] for lab in labels],
+        "site_longitude": [lab[1] for lab in labels],
     })
 
 
 def split_same_named_cities(observations: DataFrame, max_degrees: float = 1.0) -> DataFrame:
-    """One row per city string and coordinate pair, labelled with its site."""
-    points = (
-        observations.where(
-            F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-        )
-        .groupBy("city", "latitude", "longitude")
-        .agg(F.count(F.lit(1)).alias("readings"))
+    """One row per city string and coordinate pair, labelled with its site.
+
+    The distinct points feed five branches, so they are checkpointed once
+    (to the folder named by ``spark.checkpoint.dir``) instead of being
+    re-aggregated from the readings by each branch.
+    """
+    points = _points(observations, max_degrees).checkpoint()
+    cells = points.groupBy("city", "ci", "cj").agg(
+        F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+        F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+        F.min(F.struct("latitude", "longitude")).alias("rep"),
+    )
+    links = (
+        _side_links(cells, max_degrees)
+        .unionByName(_diagonal_links(points, cells, max_degrees, 1))
+        .unionByName(_diagonal_links(points, cells, max_degrees, -1))
     )
-    return points.groupBy("city").applyInPandas(
-        lambda pdf: _label_sites(pdf, max_degrees), schema=SITE_SCHEMA
+    graph = cells.select(
+        "city", F.lit("cell").alias("kind"), "ci", "cj",
+        F.lit(None).cast("long").alias("bci"), F.lit(None).cast("long").alias("bcj"),
+        F.col("rep.latitude").alias("rep_lat"), F.col("rep.longitude").alias("rep_lon"),
+    ).unionByName(links.select(
+        "city", F.lit("link").alias("kind"), "ci", "cj", "bci", "bcj",
+        F.lit(None).cast("float").alias("rep_lat"), F.lit(None).cast("float").alias("rep_lon"),
+    ))
+    labels = graph.groupBy("city").applyInPandas(_label_cells, schema=_LABEL_SCHEMA)
+    return points.join(labels, ["city", "ci", "cj"]).select(
+        "city", "latitude", "longitude", "site_latitude", "site_longitude", "readings"
     )

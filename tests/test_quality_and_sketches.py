@@ -136,14 +136,19 @@ def _brute_sites(points):
 def test_split_same_named_cities_small(spark):
     # Made-up points: a chain linked pairwise, a far point, and a diagonal near-miss.
     pts = [("A", 10.0, 10.0), ("A", 10.5, 10.9), ("A", 11.4, 11.8), ("A", 30.0, 30.0),
-           ("B", 0.0, 0.0), ("B", 1.5, 0.5), ("B", 0.9, 0.95), ("C", -5.0, 2.0)]
+           ("B", 0.0, 0.0), ("B", 1.5, 0.5), ("B", 0.9, 0.95), ("C", -5.0, 2.0),
+           # Diagonal neighbours: linked, then just too far apart in latitude.
+           ("D", 0.2, 0.2), ("D", 1.1, 1.15), ("E", 0.2, 0.2), ("E", 1.3, 1.1),
+           # Anti-diagonal neighbours, and a chain through three cells.
+           ("F", 0.5, 1.2), ("F", 1.4, 0.9), ("G", 0.5, 0.5), ("G", 1.25, 1.25), ("G", 2.0, 2.2),
+           ("G", -0.4, 1.3), ("G", 5.0, 5.0), ("G", 5.5, 5.5)]
     rows = [(dt.datetime(2024, 1, 1), 1.0, 2.0, 0.0, la, lo, c, "city", dt.datetime(2024, 1, 1))
             for c, la, lo in pts] + [(None, 1.0, 2.0, 0.0, 10.0, 10.0, "A", "city", dt.datetime(2024, 1, 1))]
     df = spark.createDataFrame(rows, "timestamp timestamp, temp float, temp_max float, temp_min float, "
                                      "latitude float, longitude float, city string, mode string, landed_at timestamp")
     actual = rows_of_spark(sites.split_same_named_cities(df))
     expected = []
-    for city in "ABC":
+    for city in "ABCDEFG":
         points = sorted({(la, lo) for c, la, lo in pts if c == city})
         labels = _brute_sites(points)
         for p in points:
