@@ -43,10 +43,10 @@ def usable(mode: Column) -> Column:
     return F.coalesce(mode.isin(*MODES), F.lit(False))
 
 
-def normalized_requests(requests: DataFrame) -> DataFrame:
-    """Requests with ``mode`` trimmed and lower-cased."""
+def normalized_requests(requests: DataFrame, *extra: str) -> DataFrame:
+    """Requests with ``mode`` trimmed and lower-cased, plus any ``extra`` columns."""
     return requests.select(
-        "request_id", normalized_mode("mode").alias("mode"), "city", "latitude", "longitude"
+        "request_id", normalized_mode("mode").alias("mode"), "city", "latitude", "longitude", *extra
     )
 
 
@@ -63,14 +63,15 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
     )
 
 
-def lookup_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
+def lookup_outcomes(requests: DataFrame, replies: DataFrame, *extra: str) -> DataFrame:
     """Final outcome of every request, failures included.
 
     Unusable modes are rejected unsent (``unknown mode``); usable requests
     without any reply get ``no reply``. Columns: request_id, mode, city,
-    latitude, longitude, status, body, error, attempts.
+    latitude, longitude, status, body, error, attempts, then any ``extra``
+    request columns.
     """
-    req = normalized_requests(requests)
+    req = normalized_requests(requests, *extra)
     joined = req.join(reply_outcomes(replies), "request_id", "left")
     ok = usable(F.col("mode"))
     answered = F.col("attempts").isNotNull()
@@ -82,6 +83,7 @@ def lookup_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
         .when(~answered, F.lit(NO_REPLY))
         .otherwise(F.col("last.error")).alias("error"),
         F.when(ok & answered, F.col("attempts")).otherwise(F.lit(0)).cast("int").alias("attempts"),
+        *extra,
     )
 
 
@@ -294,9 +296,7 @@ def lookup_failure_report(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """
     from meteolake.functions.columns import utc_date
 
-    out = lookup_outcomes(requests, replies).join(
-        requests.select("request_id", "requested_at"), "request_id"
-    )
+    out = lookup_outcomes(requests, replies, "requested_at")
     return (
         out.groupBy(utc_date("requested_at").alias("day"), outcome_class().alias("outcome"))
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("attempts").alias("attempts"))
