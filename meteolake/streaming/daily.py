@@ -220,6 +220,72 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond, "left_anti")
 
 
+def daily_runs_batch(batch: DataFrame, batch_id: int, out_root: str, lateness_seconds: int = 86_400) -> None:
+    """Process one micro-batch of the daily runs (see :func:`start_daily_runs`).
+
+    Every output of batch ``batch_id`` is overwritten, and state is read only
+    from earlier batch ids, so replaying a batch gives the same tables.
+    """
+    spark = batch.sparkSession
+    root = out_root.rstrip("/")
+    late_micros = F.lit(lateness_seconds * 1_000_000)
+    rows = batch.where(F.col("timestamp").isNotNull()).withColumn("run", utc_date("landed_at")).persist()
+    try:
+        earlier_runs = _state(spark, f"{root}/runs", _RUNS_SCHEMA, batch_id).select("run", "run_max")
+        batch_runs = rows.groupBy("run").agg(F.max("timestamp").alias("run_max"))
+        all_runs = earlier_runs.unionByName(batch_runs).groupBy("run").agg(F.max("run_max").alias("run_max"))
+        before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+        marks = all_runs.select(
+            "run",
+            F.timestamp_micros(F.unix_micros(F.max("run_max").over(before)) - late_micros).alias("watermark"),
+        )
+        # One row per landing day: bounded by the calendar.
+        marked = rows.join(F.broadcast(marks), "run")
+        is_late = F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False))
+
+        (marked.where(is_late).select("city", "timestamp", "landed_at", "watermark")
+         .write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}"))
+
+        kept = (
+            _readings_with_landing(marked.where(~is_late))
+            .groupBy(*READING_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+        )
+        # Kept rows are never older than the lowest watermark of the batch's
+        # runs, so only state from that day on can hold their repeats.
+        batch_marks = marks.join(batch_runs.select("run"), "run")
+        from_day = batch_marks.agg(
+            F.when(F.count(F.lit(1)) == F.count("watermark"), F.min(utc_date("watermark")))
+        ).scalar()
+        known = (
+            _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id)
+            .where(from_day.isNull() | (F.col("day") >= from_day))
+            .select(*READING_COLUMNS)
+        )
+        fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
+        fresh.write.mode("overwrite").parquet(f"{root}/distinct/batch_id={batch_id}")
+
+        # Days whose end the watermark passes in this batch: after the
+        # earlier batches' runs it stood at ``closed_before``.
+        closed_until = all_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
+        closed_before = earlier_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
+        emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
+        day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
+        closing = (
+            _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
+            .where(day_end <= closed_until)
+            .where(closed_before.isNull() | (day_end > closed_before))
+            .select(*READING_COLUMNS, "day")
+        )
+        (
+            closing.groupBy("day").agg(*summary_measures())
+            .join(emitted, "day", "left_anti")
+            .write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
+        )
+        batch_runs.write.mode("overwrite").parquet(f"{root}/runs/batch_id={batch_id}")
+    finally:
+        rows.unpersist()
+
+
 def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
                      lateness_seconds: int = 86_400) -> StreamingQuery:
     """Incremental daily runs over a stream of observations, exact for any
@@ -236,66 +302,8 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
     * ``days``: each day's summary over its kept distinct readings, written
       once, in the batch whose runs move the watermark past the day's end.
     """
-    spark = source.sparkSession
-    root = out_root.rstrip("/")
-    late_micros = F.lit(lateness_seconds * 1_000_000)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("timestamp").isNotNull()).withColumn("run", utc_date("landed_at")).persist()
-        try:
-            earlier_runs = _state(spark, f"{root}/runs", _RUNS_SCHEMA, batch_id).select("run", "run_max")
-            batch_runs = rows.groupBy("run").agg(F.max("timestamp").alias("run_max"))
-            all_runs = earlier_runs.unionByName(batch_runs).groupBy("run").agg(F.max("run_max").alias("run_max"))
-            before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-            marks = all_runs.select(
-                "run",
-                F.timestamp_micros(F.unix_micros(F.max("run_max").over(before)) - late_micros).alias("watermark"),
-            )
-            # One row per landing day: bounded by the calendar.
-            marked = rows.join(F.broadcast(marks), "run")
-            is_late = F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False))
-
-            (marked.where(is_late).select("city", "timestamp", "landed_at", "watermark")
-             .write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}"))
-
-            kept = (
-                _readings_with_landing(marked.where(~is_late))
-                .groupBy(*READING_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
-            )
-            # Kept rows are never older than the lowest watermark of the batch's
-            # runs, so only state from that day on can hold their repeats.
-            batch_marks = marks.join(batch_runs.select("run"), "run")
-            from_day = batch_marks.agg(
-                F.when(F.count(F.lit(1)) == F.count("watermark"), F.min(utc_date("watermark")))
-            ).scalar()
-            known = (
-                _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id)
-                .where(from_day.isNull() | (F.col("day") >= from_day))
-                .select(*READING_COLUMNS)
-            )
-            fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
-            fresh.write.mode("overwrite").parquet(f"{root}/distinct/batch_id={batch_id}")
-
-            # Days whose end the watermark passes in this batch: after the
-            # earlier batches' runs it stood at ``closed_before``.
-            closed_until = all_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
-            closed_before = earlier_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
-            emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
-            day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
-            closing = (
-                _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
-                .where(day_end <= closed_until)
-                .where(closed_before.isNull() | (day_end > closed_before))
-                .select(*READING_COLUMNS, "day")
-            )
-            (
-                closing.groupBy("day").agg(*summary_measures())
-                .join(emitted, "day", "left_anti")
-                .write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
-            )
-            batch_runs.write.mode("overwrite").parquet(f"{root}/runs/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        daily_runs_batch(batch, batch_id, out_root, lateness_seconds)
 
     return (
         source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -131,3 +131,21 @@ def test_daily_runs_job_equals_replay_for_any_batching(spark, scratch):
         got = daily.read_daily_runs(spark, os.path.join(work, "out"))
         for name, rows_expected in expected.items():
             assert_same_rows(rows_of_spark(got[name]), rows_expected)
+
+
+def test_replayed_batch_leaves_the_same_outputs(spark, scratch):
+    rows = _rows()
+    obs = spark.createDataFrame(rows, SCHEMA)
+    runs = sorted({r[8].date() for r in rows})
+    batches = [runs[:1], runs[1:3], runs[3:]]
+    out = tempfile.mkdtemp(dir=scratch, prefix="replay-")
+    for batch_id, days in enumerate(batches):
+        part = spark.createDataFrame([r for r in rows if r[8].date() in days], SCHEMA)
+        daily.daily_runs_batch(part, batch_id, out)
+    # The last batch is delivered again, as after a failure before its commit.
+    last = spark.createDataFrame([r for r in rows if r[8].date() in batches[-1]], SCHEMA)
+    daily.daily_runs_batch(last, len(batches) - 1, out)
+    got = daily.read_daily_runs(spark, out)
+    assert_same_rows(rows_of_spark(got["days"]), rows_of_spark(daily.incremental_daily_summary(obs)))
+    assert_same_rows(rows_of_spark(got["distinct"]), rows_of_spark(daily.kept_distinct_readings(obs)))
+    assert_same_rows(rows_of_spark(got["late"]), rows_of_spark(daily.late_rows(obs)))
