@@ -7,7 +7,7 @@ than its run's watermark is late and left out. Kept rows count once per
 distinct reading, and a day's summary is emitted once the watermark after
 some run reaches the day's end.
 
-Two ways to compute the same thing:
+Several ways to compute the same thing:
 
 * :func:`start_daily_summary_stream` and :func:`start_distinct_readings_stream`
   are Structured Streaming jobs (``withWatermark``, ``dropDuplicates``, a
@@ -21,9 +21,9 @@ Two ways to compute the same thing:
   a ``foreachBatch`` job that keeps each run's maximum reading time in a
   small table and writes the run's late rows with its watermark.
 * :func:`replay_daily_runs` recomputes every run's watermark declaratively
-  over a whole table, for backfills and audits. The per-run maxima form a table with one row per
-  landing day, which is the only thing ranked in a single partition; the
-  rows themselves are only filtered and aggregated.
+  over a whole table, for backfills and audits. The per-run maxima form a
+  table with one row per landing day, which is the only thing ranked in a
+  single partition; the rows themselves are only filtered and aggregated.
 """
 
 from __future__ import annotations
