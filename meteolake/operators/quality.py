@@ -188,3 +188,65 @@ FROM names LEFT JOIN latest USING (city), as_of
 WHERE latest_reading IS NULL
    OR floor((epoch_us(as_of) - epoch_us(latest_reading)) / 86400000000) > 30
 """
+
+
+def coordinate_drift_report(places: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per gazetteer place: readings attributed to it and how far their
+    reported coordinates drift from the place's own, in degrees (the larger
+    of the latitude and longitude differences).
+
+    Readings are first reduced to distinct reported points per name with row
+    counts. Each point goes to the nearest place of the same name (ties to
+    the least place id); the join's fan-out is the number of places sharing
+    a name, set by the gazetteer. Places without readings get 0 and NULLs.
+    Columns: place_id, city, readings, mean_drift, max_drift.
+    """
+    points = (
+        observations.where(
+            F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        )
+        .groupBy("city", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    )
+    p = places.select("place_id", "city", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    drift = F.greatest(F.abs(F.col("latitude").cast("double") - F.col("p_lat")),
+                       F.abs(F.col("longitude").cast("double") - F.col("p_lon")))
+    nearest = (
+        points.join(p, "city")
+        .withColumn("drift", drift)
+        .groupBy("city", "latitude", "longitude", "n")
+        .agg(F.min(F.struct("drift", "place_id")).alias("best"))
+        .select("n", F.col("best.drift").alias("drift"), F.col("best.place_id").alias("place_id"))
+    )
+    per_place = nearest.groupBy("place_id").agg(
+        F.sum("n").alias("readings"),
+        (F.sum(F.col("drift") * F.col("n")) / F.sum("n")).alias("mean_drift"),
+        F.max("drift").alias("max_drift"),
+    )
+    return (
+        places.select("place_id", "city").join(per_place, "place_id", "left")
+        .select("place_id", "city", F.coalesce("readings", F.lit(0)).alias("readings"),
+                "mean_drift", "max_drift")
+    )
+
+
+# Coordinate drift per gazetteer place, as DuckDB SQL.
+COORDINATE_DRIFT_REPORT_SQL = """
+WITH pts AS (
+  SELECT city, latitude, longitude, count(*) AS n FROM observations
+  WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY 1, 2, 3),
+cand AS (
+  SELECT pts.*, p.place_id,
+         greatest(abs(CAST(pts.latitude AS DOUBLE) - p.latitude),
+                  abs(CAST(pts.longitude AS DOUBLE) - p.longitude)) AS drift
+  FROM pts JOIN places p USING (city)),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city, latitude, longitude
+                                              ORDER BY drift, place_id) AS rk FROM cand)
+  WHERE rk = 1),
+agg AS (
+  SELECT place_id, sum(n) AS readings, sum(drift * n) / sum(n) AS mean_drift, max(drift) AS max_drift
+  FROM best GROUP BY place_id)
+SELECT places.place_id, places.city, coalesce(agg.readings, 0) AS readings, mean_drift, max_drift
+FROM places LEFT JOIN agg USING (place_id)
+"""

@@ -187,3 +187,7 @@ def run_stale_locations(spark: SparkSession, lake: str, max_age_days: int = 30)
 
 def run_reply_latency_report(spark: SparkSession, lake: str) -> DataFrame:
     return lookup.reply_latency_report(*_requests_and_replies(spark, lake))
+
+
+def run_coordinate_drift_report(spark: SparkSession, lake: str) -> DataFrame:
+    return quality.coordinate_drift_report(tables.places(use_utc(spark), lake), _obs(spark, lake))

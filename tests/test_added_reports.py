@@ -78,3 +78,10 @@ def test_reply_latency_report_rank_tolerance(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-9, abs_tol=1e-6)]
             assert any(abs(r - target) <= max(1, 0.01 * n) for r in ranks), (day, mode, q, v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coordinate_drift_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_coordinate_drift_report(spark, folder)),
+                     rows_of_duck(duck(folder), quality.COORDINATE_DRIFT_REPORT_SQL))
