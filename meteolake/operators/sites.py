@@ -155,3 +155,32 @@ def split_same_named_cities(observations: DataFrame, max_degrees: float = 1.0) -
     return points.join(labels, ["city", "ci", "cj"]).select(
         "city", "latitude", "longitude", "site_latitude", "site_longitude", "readings"
     )
+
+
+def site_readings_summary(observations: DataFrame, max_degrees: float = 1.0) -> DataFrame:
+    """Per city string and site: row count and average, lowest and highest
+    temperature, so that same-named places are reported apart.
+
+    Readings are matched to their point's site label; the label table has
+    one row per distinct point, and Spark broadcasts it only while its
+    measured size stays under the broadcast threshold.
+    Columns: city, site_latitude, site_longitude, readings,
+    average_temperature, minimum_temperature, maximum_temperature.
+    """
+    labels = split_same_named_cities(observations, max_degrees).select(
+        "city", "latitude", "longitude", "site_latitude", "site_longitude"
+    )
+    temperature = F.when(F.isnan("temp"), F.lit(None)).otherwise(F.col("temp"))
+    rows = observations.where(
+        F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ).select("city", "latitude", "longitude", temperature.alias("temperature"))
+    return (
+        rows.join(labels, ["city", "latitude", "longitude"])
+        .groupBy("city", "site_latitude", "site_longitude")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("temperature").alias("average_temperature"),
+            F.min("temperature").alias("minimum_temperature"),
+            F.max("temperature").alias("maximum_temperature"),
+        )
+    )

@@ -191,3 +191,7 @@ def run_reply_latency_report(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_coordinate_drift_report(spark: SparkSession, lake: str) -> DataFrame:
     return quality.coordinate_drift_report(tables.places(use_utc(spark), lake), _obs(spark, lake))
+
+
+def run_site_readings_summary(spark: SparkSession, lake: str) -> DataFrame:
+    return sites.site_readings_summary(_obs(spark, lake))

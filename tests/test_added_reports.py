@@ -85,3 +85,23 @@ def test_coordinate_drift_matches_sql(spark, scale):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(jobs.run_coordinate_drift_report(spark, folder)),
                      rows_of_duck(duck(folder), quality.COORDINATE_DRIFT_REPORT_SQL))
+
+
+def test_site_readings_summary_adds_up(spark):
+    from pyspark.sql import functions as F
+
+    from meteolake.operators import sites
+
+    folder = lake("odd")
+    obs = spark.read.parquet(f"{folder}/observations.parquet")
+    got = jobs.run_site_readings_summary(spark, folder)
+    located = obs.where(F.col("city").isNotNull() & F.col("latitude").isNotNull()
+                        & F.col("longitude").isNotNull())
+    assert got.agg(F.sum("readings")).first()[0] == located.count()
+    labels = sites.split_same_named_cities(obs)
+    per_site = labels.groupBy("city", "site_latitude", "site_longitude").agg(F.sum("readings").alias("r"))
+    assert_same_rows(rows_of_spark(got.select("city", "site_latitude", "site_longitude", "readings")),
+                     rows_of_spark(per_site))
+    temps = located.where(~F.isnan("temp")).groupBy("city").agg(F.max("temp").alias("hi"))
+    merged = got.groupBy("city").agg(F.max("maximum_temperature").alias("hi"))
+    assert_same_rows(rows_of_spark(merged.where(F.col("hi").isNotNull())), rows_of_spark(temps.where(F.col("hi").isNotNull())))
