@@ -322,3 +322,12 @@ def reply_latency_report(requests: DataFrame, replies: DataFrame, accuracy: int
         .agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
         .select("day", "mode", "requests", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
     )
+
+
+# Outcomes of city-mode requests with the trimmed city, as DuckDB SQL.
+LOOKUP_BY_CITY_SQL = """
+WITH b AS (""" + LOOKUP_BATCH_SQL + """)
+SELECT b.request_id, trim(r.city, ' \t\n\r') AS city, b.status, b.body, b.error, b.attempts
+FROM b JOIN lookup_requests r USING (request_id)
+WHERE b.mode = 'city'
+"""

@@ -250,3 +250,25 @@ agg AS (
 SELECT places.place_id, places.city, coalesce(agg.readings, 0) AS readings, mean_drift, max_drift
 FROM places LEFT JOIN agg USING (place_id)
 """
+
+
+# Rows breaking a rule, with the sorted names of the rules, as DuckDB SQL.
+VALIDATE_OBSERVATIONS_SQL = """
+WITH c AS (
+  SELECT *,
+    list_filter([
+      CASE WHEN latitude IS NULL OR longitude IS NULL OR latitude < -90 OR latitude > 90
+                OR longitude < -180 OR longitude > 180 THEN 'bad_coordinates' END,
+      CASE WHEN (temp IS NOT NULL AND NOT isnan(temp) AND (temp < -95 OR temp > 65))
+             OR (temp_max IS NOT NULL AND NOT isnan(temp_max) AND (temp_max < -95 OR temp_max > 65))
+             OR (temp_min IS NOT NULL AND NOT isnan(temp_min) AND (temp_min < -95 OR temp_min > 65))
+           THEN 'implausible' END,
+      CASE WHEN temp_min IS NOT NULL AND NOT isnan(temp_min) AND temp_max IS NOT NULL
+                AND NOT isnan(temp_max) AND temp_min > temp_max THEN 'min_above_max' END,
+      CASE WHEN city IS NULL OR regexp_matches(city, '^[ \\t\\n\\r\\f\\v]*$') THEN 'no_city' END,
+      CASE WHEN temp IS NULL OR isnan(temp) THEN 'no_temperature' END,
+      CASE WHEN "timestamp" IS NULL THEN 'no_timestamp' END
+    ], lambda x: x IS NOT NULL) AS issues
+  FROM observations)
+SELECT * FROM c WHERE len(issues) > 0
+"""

@@ -170,3 +170,10 @@ def test_absurd_epoch_gives_null_not_failure(spark):
     assert got[1] is None and got[2] is not None
     local = {r.request_id: r.local_time for r in lookup.epoch_to_local_time(replies).collect()}
     assert local[1] is None and local[2] == "2023-11-14 22:13:20"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookup_by_city_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_lookup_by_city(spark, folder)),
+                     rows_of_duck(duck(folder), lookup.LOOKUP_BY_CITY_SQL))

@@ -185,3 +185,10 @@ def test_sketch_distinct_exact_for_small_days(spark):
     rows = [(dt.datetime(2024, 1, 1, h), f"c{h % 7}") for h in range(24)]
     df = spark.createDataFrame(rows, "timestamp timestamp, city string")
     assert sketches.approx_distinct_locations_per_day(df).collect()[0]["locations"] == 7
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validate_observations_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_validate_observations(spark, folder)),
+                     rows_of_duck(duck(folder), quality.VALIDATE_OBSERVATIONS_SQL))
