@@ -331,3 +331,29 @@ SELECT b.request_id, trim(r.city, ' \t\n\r') AS city, b.status, b.body, b.error,
 FROM b JOIN lookup_requests r USING (request_id)
 WHERE b.mode = 'city'
 """
+
+
+# Outcomes of location-mode requests with the reply's city name, as DuckDB SQL.
+LOOKUP_BY_COORDINATES_SQL = """
+WITH b AS (""" + LOOKUP_BATCH_SQL + """)
+SELECT b.request_id, r.latitude, r.longitude,
+       CASE WHEN b.status = 200 AND json_valid(b.body) AND json_type(b.body) = 'OBJECT'
+                 AND json_type(b.body, '$.name') = 'VARCHAR'
+            THEN json_extract_string(b.body, '$.name') END AS reply_city,
+       b.status, b.body, b.error, b.attempts
+FROM b JOIN lookup_requests r USING (request_id)
+WHERE b.mode = 'location'
+"""
+
+# Reading time of each successful attempt as UTC wall-clock text, as DuckDB SQL.
+EPOCH_TO_LOCAL_TIME_SQL = """
+WITH ok AS (SELECT DISTINCT request_id, attempt, body FROM api_responses WHERE status = 200),
+d AS (
+  SELECT request_id, attempt,
+         CASE WHEN json_valid(body) AND json_type(body, '$.dt') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(body, '$.dt') AS BIGINT) END AS dt
+  FROM ok)
+SELECT request_id, attempt, dt,
+       strftime(to_timestamp(dt) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS local_time
+FROM d
+"""

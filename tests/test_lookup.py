@@ -177,3 +177,13 @@ def test_lookup_by_city_matches_sql(spark, scale):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(jobs.run_lookup_by_city(spark, folder)),
                      rows_of_duck(duck(folder), lookup.LOOKUP_BY_CITY_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (jobs.run_lookup_by_coordinates, lookup.LOOKUP_BY_COORDINATES_SQL),
+    (jobs.run_epoch_to_local_time, lookup.EPOCH_TO_LOCAL_TIME_SQL),
+], ids=["by_coordinates", "epoch"])
+def test_reply_reading_matches_sql(spark, scale, job, sql):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
