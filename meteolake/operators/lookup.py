@@ -357,3 +357,40 @@ SELECT request_id, attempt, dt,
        strftime(to_timestamp(dt) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS local_time
 FROM d
 """
+
+_USABLE_REPLIES_SQL = """
+WITH req AS (SELECT request_id, lower(trim(mode, ' \t\n\r')) AS mode FROM lookup_requests),
+ok AS (
+  SELECT request_id, max(attempt) AS attempt, arg_max(body, attempt) AS body
+  FROM (SELECT DISTINCT request_id, attempt, body FROM api_responses WHERE status = 200)
+  GROUP BY request_id),
+u AS (SELECT ok.request_id, req.mode, ok.attempt, ok.body,
+             CASE WHEN json_valid(ok.body) THEN ok.body END AS jbody
+      FROM ok JOIN req USING (request_id) WHERE req.mode IN ('city', 'location'))
+"""
+
+
+def _json_number_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(jbody, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(jbody, '{path}') AS FLOAT) END")
+
+
+# One observation per usable request with a readable status-200 reply, as DuckDB SQL.
+ACQUIRE_OBSERVATIONS_SQL = _USABLE_REPLIES_SQL + f"""
+SELECT request_id, mode,
+  CASE WHEN json_type(jbody, '$.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN to_timestamp(CAST(json_extract(jbody, '$.dt') AS DOUBLE)) END AS "timestamp",
+  {_json_number_sql('$.main.temp')} AS temp,
+  {_json_number_sql('$.main.temp_max')} AS temp_max,
+  {_json_number_sql('$.main.temp_min')} AS temp_min,
+  {_json_number_sql('$.coord.lat')} AS latitude,
+  {_json_number_sql('$.coord.lon')} AS longitude,
+  CASE WHEN json_type(jbody, '$.name') = 'VARCHAR' THEN json_extract_string(jbody, '$.name') END AS city
+FROM u WHERE json_type(jbody) = 'OBJECT'
+"""
+
+# Usable requests whose status-200 body is not a JSON object, as DuckDB SQL.
+QUARANTINE_BAD_REPLIES_SQL = _USABLE_REPLIES_SQL + """
+SELECT request_id, attempt, body FROM u
+WHERE jbody IS NULL OR json_type(jbody) <> 'OBJECT'
+"""

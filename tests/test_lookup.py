@@ -187,3 +187,13 @@ def test_lookup_by_city_matches_sql(spark, scale):
 def test_reply_reading_matches_sql(spark, scale, job, sql):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (jobs.run_acquire_observations, lookup.ACQUIRE_OBSERVATIONS_SQL),
+    (jobs.run_quarantine_bad_replies, lookup.QUARANTINE_BAD_REPLIES_SQL),
+], ids=["acquire", "quarantine"])
+def test_acquisition_matches_sql(spark, scale, job, sql):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
