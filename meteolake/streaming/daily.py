@@ -319,3 +319,60 @@ def read_daily_runs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
         "distinct": spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{root}/distinct").drop("batch_id", "day"),
         "late": spark.read.schema(_LATE_SCHEMA).parquet(f"{root}/late").drop("batch_id"),
     }
+
+
+# Rows of each daily run with its watermark and lateness, as a DuckDB CTE.
+_DAILY_RUNS_CTE = """
+WITH rows AS (
+  SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS run FROM observations
+  WHERE "timestamp" IS NOT NULL),
+runs AS (SELECT run, max("timestamp") AS run_max FROM rows GROUP BY run),
+marks AS (
+  SELECT run, max(run_max) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 1 DAY AS watermark
+  FROM runs),
+marked AS (
+  SELECT rows.*, marks.watermark, coalesce(rows."timestamp" < marks.watermark, false) AS late
+  FROM rows JOIN marks USING (run)),
+kept AS (
+  SELECT city AS location, "timestamp" AS date_time,
+         CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temperature,
+         CASE WHEN isnan(temp_max) THEN NULL ELSE temp_max END AS max_temperature,
+         CASE WHEN isnan(temp_min) THEN NULL ELSE temp_min END AS min_temperature,
+         landed_at
+  FROM marked WHERE NOT late)"""
+
+# Rows left out as late by the daily runs, with their run's watermark, as DuckDB SQL.
+LATE_ROWS_SQL = _DAILY_RUNS_CTE + """
+SELECT city, "timestamp", landed_at, watermark FROM marked WHERE late
+"""
+
+# Distinct kept readings with their first landing time, as DuckDB SQL.
+KEPT_DISTINCT_READINGS_SQL = _DAILY_RUNS_CTE + """
+SELECT location, date_time, temperature, max_temperature, min_temperature, min(landed_at) AS landed_at
+FROM kept GROUP BY ALL
+"""
+
+# Closed days' summaries over kept distinct readings, as DuckDB SQL.
+INCREMENTAL_DAILY_SUMMARY_SQL = _DAILY_RUNS_CTE + """,
+r AS (SELECT DISTINCT location, date_time, temperature, max_temperature, min_temperature FROM kept),
+b AS (SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS day FROM r),
+lo AS (
+  SELECT day, location AS loc_min_temperature FROM (
+    SELECT day, location, row_number() OVER (
+      PARTITION BY day ORDER BY min_temperature, location NULLS LAST) AS rk
+    FROM b WHERE min_temperature IS NOT NULL) WHERE rk = 1),
+hi AS (
+  SELECT day, location AS loc_max_temperature FROM (
+    SELECT day, location, row_number() OVER (
+      PARTITION BY day ORDER BY max_temperature DESC, location NULLS LAST) AS rk
+    FROM b WHERE max_temperature IS NOT NULL) WHERE rk = 1),
+m AS (
+  SELECT day, avg(CAST(temperature AS DOUBLE)) AS average_temperature,
+         min(temperature) AS minimum_temperature
+  FROM b GROUP BY day),
+closed AS (SELECT max("timestamp") - INTERVAL 1 DAY AS closed_until FROM rows)
+SELECT m.day, average_temperature, minimum_temperature, loc_min_temperature, loc_max_temperature
+FROM m LEFT JOIN lo USING (day) LEFT JOIN hi USING (day), closed
+WHERE timezone('UTC', closed_until) >= CAST(m.day + INTERVAL 1 DAY AS TIMESTAMP)
+"""

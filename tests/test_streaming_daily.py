@@ -10,9 +10,10 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from conftest import assert_same_rows, duck, lake, rows_of_duck, rows_of_spark
 from meteolake.streaming import daily
 
 SCHEMA = ("timestamp timestamp, temp float, temp_max float, temp_min float, latitude float, "
@@ -149,3 +150,15 @@ def test_replayed_batch_leaves_the_same_outputs(spark, scratch):
     assert_same_rows(rows_of_spark(got["days"]), rows_of_spark(daily.incremental_daily_summary(obs)))
     assert_same_rows(rows_of_spark(got["distinct"]), rows_of_spark(daily.kept_distinct_readings(obs)))
     assert_same_rows(rows_of_spark(got["late"]), rows_of_spark(daily.late_rows(obs)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("op,sql", [
+    (daily.late_rows, daily.LATE_ROWS_SQL),
+    (daily.kept_distinct_readings, daily.KEPT_DISTINCT_READINGS_SQL),
+    (daily.incremental_daily_summary, daily.INCREMENTAL_DAILY_SUMMARY_SQL),
+], ids=["late", "distinct", "days"])
+def test_daily_runs_match_sql(spark, scale, op, sql):
+    folder = lake(scale)
+    obs = spark.read.parquet(f"{folder}/observations.parquet")
+    assert_same_rows(rows_of_spark(op(obs)), rows_of_duck(duck(folder), sql))
