@@ -394,3 +394,38 @@ QUARANTINE_BAD_REPLIES_SQL = _USABLE_REPLIES_SQL + """
 SELECT request_id, attempt, body FROM u
 WHERE jbody IS NULL OR json_type(jbody) <> 'OBJECT'
 """
+
+
+# Requests that would fail, with the sorted names of the broken rules, as DuckDB SQL.
+VALIDATE_REQUESTS_SQL = """
+WITH known AS (SELECT DISTINCT city AS known_city FROM places),
+r AS (
+  SELECT request_id, lower(trim(mode, ' \t\n\r')) AS m, city, trim(city, ' \t\n\r') AS trimmed,
+         latitude, longitude
+  FROM lookup_requests),
+j AS (SELECT r.*, known.known_city FROM r LEFT JOIN known ON r.trimmed = known.known_city),
+c AS (
+  SELECT request_id, list_filter([
+    CASE WHEN m = 'location' AND (latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180)
+         THEN 'bad_coordinates' END,
+    CASE WHEN m = 'city' AND (city IS NULL OR trimmed = '') THEN 'no_city' END,
+    CASE WHEN m = 'location' AND (latitude IS NULL OR longitude IS NULL) THEN 'no_coordinates' END,
+    CASE WHEN m = 'city' AND trimmed IS NOT NULL AND known_city IS NULL THEN 'unknown_city' END,
+    CASE WHEN m IS NULL OR m NOT IN ('city', 'location') THEN 'unknown_mode' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM j)
+SELECT request_id, issues FROM c WHERE len(issues) > 0
+"""
+
+# Requests and attempts per request day and final outcome, as DuckDB SQL.
+LOOKUP_FAILURE_REPORT_SQL = """
+WITH b AS (""" + LOOKUP_BATCH_SQL + """),
+o AS (
+  SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS day,
+         CASE WHEN b.error IN ('unknown mode', 'no reply') THEN b.error
+              WHEN b.status IS NOT NULL THEN 'status ' || CAST(b.status AS VARCHAR)
+              ELSE 'error ' || coalesce(trim(split_part(b.error, ':', 1)), 'unknown') END AS outcome,
+         b.attempts
+  FROM b JOIN lookup_requests r USING (request_id))
+SELECT day, outcome, count(*) AS requests, sum(attempts) AS attempts FROM o GROUP BY day, outcome
+"""

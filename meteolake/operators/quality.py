@@ -272,3 +272,13 @@ WITH c AS (
   FROM observations)
 SELECT * FROM c WHERE len(issues) > 0
 """
+
+
+# Normalised names shared by two or more city strings, as DuckDB SQL.
+CITY_NAME_VARIANTS_SQL = """
+WITH per_name AS (
+  SELECT city, count(*) AS n FROM observations WHERE city IS NOT NULL GROUP BY city),
+normed AS (SELECT lower(trim(nfc_normalize(city), ' \t\n\r')) AS norm, city, n FROM per_name)
+SELECT norm, list_sort(list(city)) AS variants, sum(n) AS readings
+FROM normed GROUP BY norm HAVING count(*) >= 2
+"""

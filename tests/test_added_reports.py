@@ -7,7 +7,7 @@ import collections
 import pytest
 
 from conftest import assert_same_rows, duck, lake, rows_of_duck, rows_of_spark
-from meteolake.operators import quality, summaries
+from meteolake.operators import lookup, quality, summaries
 from meteolake.plans import lake_reports as jobs
 
 
@@ -105,3 +105,14 @@ def test_site_readings_summary_adds_up(spark):
     temps = located.where(~F.isnan("temp")).groupBy("city").agg(F.max("temp").alias("hi"))
     merged = got.groupBy("city").agg(F.max("maximum_temperature").alias("hi"))
     assert_same_rows(rows_of_spark(merged.where(F.col("hi").isNotNull())), rows_of_spark(temps.where(F.col("hi").isNotNull())))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (jobs.run_city_name_variants, quality.CITY_NAME_VARIANTS_SQL),
+    (jobs.run_validate_requests, lookup.VALIDATE_REQUESTS_SQL),
+    (jobs.run_lookup_failure_report, lookup.LOOKUP_FAILURE_REPORT_SQL),
+], ids=["variants", "validate_requests", "failure_report"])
+def test_more_statements(spark, scale, job, sql):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
