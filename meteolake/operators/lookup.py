@@ -429,3 +429,19 @@ o AS (
   FROM b JOIN lookup_requests r USING (request_id))
 SELECT day, outcome, count(*) AS requests, sum(attempts) AS attempts FROM o GROUP BY day, outcome
 """
+
+
+# Service query string per usable request, as DuckDB SQL; DuckDB's encoder
+# differs from form encoding only in space, '*' and '~', mapped back here.
+BUILD_REQUEST_URLS_SQL = """
+WITH r AS (
+  SELECT request_id, lower(trim(mode, ' \t\n\r')) AS mode, city, latitude, longitude
+  FROM lookup_requests)
+SELECT request_id, mode,
+  CASE WHEN mode = 'city'
+       THEN 'q=' || replace(replace(replace(url_encode(trim(city, ' \t\n\r')), '%20', '+'), '%2A', '*'),
+                            '~', '%7E') || '&units=metric'
+       ELSE 'lat=' || CAST(latitude AS VARCHAR) || '&lon=' || CAST(longitude AS VARCHAR) || '&units=metric'
+  END AS query
+FROM r WHERE mode IN ('city', 'location')
+"""

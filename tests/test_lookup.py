@@ -197,3 +197,10 @@ def test_reply_reading_matches_sql(spark, scale, job, sql):
 def test_acquisition_matches_sql(spark, scale, job, sql):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_build_request_urls_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_build_request_urls(spark, folder)),
+                     rows_of_duck(duck(folder), lookup.BUILD_REQUEST_URLS_SQL))
