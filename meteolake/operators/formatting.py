@@ -48,3 +48,24 @@ def report_text() -> Column:
 def format_report(observations: DataFrame) -> DataFrame:
     """One labelled text block per reading: city, timestamp, report."""
     return observations.select("city", "timestamp", report_text().alias("report"))
+
+
+def _fixed_sql(column: str, decimals: int) -> str:
+    return (f"CASE WHEN {column} IS NULL OR isnan({column}) THEN 'n/a' "
+            f"WHEN {column} = 0 THEN printf('%.{decimals}f', 0.0) "
+            f"ELSE printf('%.{decimals}f', CAST({column} AS DOUBLE)) END")
+
+
+# Labelled text block per reading, as DuckDB SQL (no stored value sits exactly
+# halfway between two printed values, so printf's rounding agrees).
+FORMAT_REPORT_SQL = f"""
+SELECT city, "timestamp",
+  'Timestamp : ' || coalesce(strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S'), 'n/a') || chr(10) ||
+  'Temperature : ' || {_fixed_sql('temp', 2)} || ' degree celcius' || chr(10) ||
+  'Temperature MAX : ' || {_fixed_sql('temp_max', 2)} || ' degree celcius' || chr(10) ||
+  'Temperature MIN : ' || {_fixed_sql('temp_min', 2)} || ' degree celcius' || chr(10) ||
+  'Latitude : ' || {_fixed_sql('latitude', 4)} || chr(10) ||
+  'Longitude : ' || {_fixed_sql('longitude', 4)} || chr(10) ||
+  'City : ' || coalesce(city, 'n/a') AS report
+FROM observations
+"""

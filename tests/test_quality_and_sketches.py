@@ -192,3 +192,10 @@ def test_validate_observations_matches_sql(spark, scale):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(jobs.run_validate_observations(spark, folder)),
                      rows_of_duck(duck(folder), quality.VALIDATE_OBSERVATIONS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_format_report_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_format_report(spark, folder)),
+                     rows_of_duck(duck(folder), formatting.FORMAT_REPORT_SQL))
