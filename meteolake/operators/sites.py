@@ -184,3 +184,29 @@ def site_readings_summary(observations: DataFrame, max_degrees: float = 1.0) ->
             F.max("temperature").alias("maximum_temperature"),
         )
     )
+
+
+# Each name's points labelled with their site's least point, as DuckDB SQL
+# (a recursive closure over linked pairs, fine for checking small tables).
+SPLIT_SAME_NAMED_CITIES_SQL = """
+WITH RECURSIVE pts AS (
+  SELECT city, latitude, longitude, count(*) AS readings FROM observations
+  WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY city, latitude, longitude),
+links AS (
+  SELECT a.city, a.latitude AS la, a.longitude AS loa, b.latitude AS lb, b.longitude AS lob
+  FROM pts a JOIN pts b ON a.city = b.city
+   AND abs(CAST(a.latitude AS DOUBLE) - CAST(b.latitude AS DOUBLE)) <= 1.0
+   AND abs(CAST(a.longitude AS DOUBLE) - CAST(b.longitude AS DOUBLE)) <= 1.0),
+reach(city, la, loa, lb, lob) AS (
+  SELECT * FROM links
+  UNION
+  SELECT r.city, r.la, r.loa, l.lb, l.lob FROM reach r
+  JOIN links l ON r.city = l.city AND r.lb = l.la AND r.lob = l.loa),
+least AS (
+  SELECT city, la, loa, lb AS site_latitude, lob AS site_longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, la, loa ORDER BY lb, lob) AS rk FROM reach)
+  WHERE rk = 1)
+SELECT pts.city, pts.latitude, pts.longitude, least.site_latitude, least.site_longitude, pts.readings
+FROM pts JOIN least ON pts.city = least.city AND pts.latitude = least.la AND pts.longitude = least.loa
+"""

@@ -199,3 +199,10 @@ def test_format_report_matches_sql(spark, scale):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(jobs.run_format_report(spark, folder)),
                      rows_of_duck(duck(folder), formatting.FORMAT_REPORT_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_same_named_cities_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_split_same_named_cities(spark, folder)),
+                     rows_of_duck(duck(folder), sites.SPLIT_SAME_NAMED_CITIES_SQL))

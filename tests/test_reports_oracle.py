@@ -91,3 +91,10 @@ def test_rank_within_month_splits_a_hot_group(spark):
         return rows_of_spark(df.groupBy(*keys).agg(F.array_sort(F.collect_list("rank")).alias("r")))
 
     assert_same_rows(ranks(ranked), ranks(plain))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rank_within_month_matches_sql(spark, scale):
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_rank_within_month(spark, folder)),
+                     rows_of_duck(duck(folder), peaks.RANK_WITHIN_MONTH_SQL))
