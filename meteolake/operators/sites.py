@@ -186,9 +186,9 @@ def site_readings_summary(observations: DataFrame, max_degrees: float = 1.0) ->
     )
 
 
-# Each name's points labelled with their site's least point, as DuckDB SQL
+# Each name's distinct points and their site's least point, as a DuckDB CTE
 # (a recursive closure over linked pairs, fine for checking small tables).
-SPLIT_SAME_NAMED_CITIES_SQL = """
+_SITE_LABELS_CTE = """
 WITH RECURSIVE pts AS (
   SELECT city, latitude, longitude, count(*) AS readings FROM observations
   WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
@@ -206,7 +206,23 @@ reach(city, la, loa, lb, lob) AS (
 least AS (
   SELECT city, la, loa, lb AS site_latitude, lob AS site_longitude FROM (
     SELECT *, row_number() OVER (PARTITION BY city, la, loa ORDER BY lb, lob) AS rk FROM reach)
-  WHERE rk = 1)
-SELECT pts.city, pts.latitude, pts.longitude, least.site_latitude, least.site_longitude, pts.readings
-FROM pts JOIN least ON pts.city = least.city AND pts.latitude = least.la AND pts.longitude = least.loa
+  WHERE rk = 1),
+labels AS (
+  SELECT pts.city, pts.latitude, pts.longitude, least.site_latitude, least.site_longitude, pts.readings
+  FROM pts JOIN least ON pts.city = least.city AND pts.latitude = least.la AND pts.longitude = least.loa)"""
+
+# Each name's points labelled with their site's least point, as DuckDB SQL.
+SPLIT_SAME_NAMED_CITIES_SQL = _SITE_LABELS_CTE + """
+SELECT * FROM labels
+"""
+
+# Readings and temperature range per name and site, as DuckDB SQL.
+SITE_READINGS_SUMMARY_SQL = _SITE_LABELS_CTE + """
+SELECT o.city, labels.site_latitude, labels.site_longitude, count(*) AS readings,
+       avg(CAST(CASE WHEN isnan(o.temp) THEN NULL ELSE o.temp END AS DOUBLE)) AS average_temperature,
+       min(CASE WHEN isnan(o.temp) THEN NULL ELSE o.temp END) AS minimum_temperature,
+       max(CASE WHEN isnan(o.temp) THEN NULL ELSE o.temp END) AS maximum_temperature
+FROM observations o JOIN labels
+  ON o.city = labels.city AND o.latitude = labels.latitude AND o.longitude = labels.longitude
+GROUP BY o.city, labels.site_latitude, labels.site_longitude
 """

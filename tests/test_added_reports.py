@@ -116,3 +116,12 @@ def test_site_readings_summary_adds_up(spark):
 def test_more_statements(spark, scale, job, sql):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_site_readings_summary_matches_sql(spark, scale):
+    from meteolake.operators import sites
+
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_site_readings_summary(spark, folder)),
+                     rows_of_duck(duck(folder), sites.SITE_READINGS_SUMMARY_SQL))
