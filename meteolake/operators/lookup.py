@@ -358,7 +358,7 @@ SELECT request_id, attempt, dt,
 FROM d
 """
 
-_USABLE_REPLIES_SQL = """
+USABLE_REPLIES_SQL = """
 WITH req AS (SELECT request_id, lower(trim(mode, ' \t\n\r')) AS mode FROM lookup_requests),
 ok AS (
   SELECT request_id, max(attempt) AS attempt, arg_max(body, attempt) AS body
@@ -376,7 +376,7 @@ def _json_number_sql(path: str) -> str:
 
 
 # One observation per usable request with a readable status-200 reply, as DuckDB SQL.
-ACQUIRE_OBSERVATIONS_SQL = _USABLE_REPLIES_SQL + f"""
+ACQUIRE_OBSERVATIONS_SQL = USABLE_REPLIES_SQL + f"""
 SELECT request_id, mode,
   CASE WHEN json_type(jbody, '$.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
        THEN to_timestamp(CAST(json_extract(jbody, '$.dt') AS DOUBLE)) END AS "timestamp",
@@ -390,7 +390,7 @@ FROM u WHERE json_type(jbody) = 'OBJECT'
 """
 
 # Usable requests whose status-200 body is not a JSON object, as DuckDB SQL.
-QUARANTINE_BAD_REPLIES_SQL = _USABLE_REPLIES_SQL + """
+QUARANTINE_BAD_REPLIES_SQL = USABLE_REPLIES_SQL + """
 SELECT request_id, attempt, body FROM u
 WHERE jbody IS NULL OR json_type(jbody) <> 'OBJECT'
 """
