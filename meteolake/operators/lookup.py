@@ -445,3 +445,11 @@ SELECT request_id, mode,
   END AS query
 FROM r WHERE mode IN ('city', 'location')
 """
+
+
+# One city-mode request per distinct place name (id: the least place id), as DuckDB SQL.
+REQUESTS_FROM_PLACES_SQL = """
+SELECT min(place_id) AS request_id, 'city' AS mode, city,
+       CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude
+FROM places GROUP BY city
+"""
