@@ -292,7 +292,7 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
     micro-batch size.
 
     A micro-batch may hold several landing days or part of one; every row is
-    judged against the watermark of its own run (the greatest reading time of
+    tested against the watermark of its own run (the greatest reading time of
     earlier runs minus the lateness), using a small state table of per-run
     maxima. Outputs under ``out_root``, each partitioned by batch id and
     overwritten when a batch is replayed:
