@@ -6,8 +6,10 @@ All take (spark, folder) and return the operator's full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteolake.llm import decontaminate, licenses, mixing, passages, quality, simhash
+from meteolake.llm import decontaminate, language, licenses, mixing, passages, quality, simhash, warc
+from meteolake.llm.common import scratch_folder
 from meteolake.sources.tables import read_table
 
 
@@ -41,3 +43,19 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, re-parameterised ones included."""
     leaks = decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return leaks.drop("doc_key")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of the labels."""
+    documents = read_table(spark, folder, "documents")
+    held_out = language.in_fold(F.col("doc_id"), 5)
+    found = language.identify(documents, language.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC archives and reads their records back."""
+    archives = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives, date="2000-01-01T00:00:00Z")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.read_archives(spark, archives).select(*columns)
