@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import decontaminate, language, licenses, mixing, passages, quality, simhash, warc
+from meteolake.llm import decontaminate, language, licenses, mixing, passages, quality, scoring, simhash, warc
 from meteolake.llm.common import scratch_folder
 from meteolake.sources.tables import read_table
 
@@ -59,3 +59,16 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), archives, date="2000-01-01T00:00:00Z")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return warc.read_archives(spark, archives).select(*columns)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Model and word-frequency scores of every document.
+
+    Both learn from nine tenths of the documents, told apart by their ids.
+    """
+    documents = read_table(spark, folder, "documents")
+    held_out = language.in_fold(F.col("doc_id"), 10)
+    scored = scoring.score_texts(documents, documents.where(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
