@@ -159,10 +159,11 @@ def group_near_duplicates(
     rows = stored(fingerprints(documents, id_column, shingle_words), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
     nodes = stored(connected_components(near_links(distinct, max_bits)), "components")
-    of_root = (
+    of_root = stored(
         distinct.join(nodes, distinct["fingerprint"] == nodes["node"])
         .groupBy("root")
-        .agg(F.min("least_id").alias("root_id"))
+        .agg(F.min("least_id").alias("root_id")),
+        "component-ids",
     )
     labels = (
         distinct.join(nodes, distinct["fingerprint"] == nodes["node"], "left")
