@@ -10,6 +10,7 @@ without itself. A word-frequency score is given for comparison.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -158,6 +159,15 @@ class BitModel:
         return total
 
 
+def _packed(table: np.ndarray) -> tuple[bytes, tuple[int, ...]]:
+    """A small form to send: a table of few texts is nearly all zeros."""
+    return zlib.compress(table.astype(np.float32).tobytes(), 1), table.shape
+
+
+def _unpacked(packed: tuple[bytes, tuple[int, ...]]) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed[0]), dtype=np.float32).reshape(packed[1])
+
+
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -228,10 +238,10 @@ def train(grams: DataFrame) -> BitModel:
     slot = table.column("slot").to_numpy()
     counts[0, slot], counts[1, slot] = table.column("zeros").to_numpy(), table.column("ones").to_numpy()
     model = BitModel.fresh(log_odds(*counts))
-    shared = grams.sparkSession.sparkContext.broadcast(counts)
+    shared = grams.sparkSession.sparkContext.broadcast(_packed(counts))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, total = BitModel.fresh(shared.value), np.zeros((2, 8, BUCKETS)), 0
+        own, seen, total = BitModel.fresh(_unpacked(shared.value)), np.zeros((2, 8, BUCKETS)), 0
         for batch in batches:
             keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             seen += own.learn(keys, n)
@@ -266,22 +276,25 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     counts = stored(count_corpus(training), "corpus-counts")
     words = counts.where("kind = 'word'").select("key", "n")
     total = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    model = spark.sparkContext.broadcast(train(counts.where("kind = 'gram'").select("key", "n")))
+    model = train(counts.where("kind = 'gram'").select("key", "n"))
+    weights, refined = model.weights, model.refined
+    table_sent = spark.sparkContext.broadcast(_packed(model.table))
     row = unused_name(documents, "row_key")
     log_of = lambda c: np.log10((c + 0.1) / (total["tokens"] + 0.1 * (total["kinds"] + 1)))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sent: Broadcast | None = None
     if total["kinds"] <= max_sent_words:
-        table = words.toArrow()
-        keys = table.column("key").to_numpy().view(np.uint64)
+        words_table = words.toArrow()
+        keys = words_table.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        sent = spark.sparkContext.broadcast((keys[order], table.column("n").to_numpy()[order]))
+        sent = spark.sparkContext.broadcast((keys[order], words_table.column("n").to_numpy()[order]))
     else:
         documents = with_row_key(documents, row)
     columns = [F.col(row) if sent is None else F.lit(0).cast("long").alias(row), "doc_id", "text"]
     names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = BitModel(_unpacked(table_sent.value), weights, refined)
         priced, prices = np.empty(0, dtype=np.uint64), np.empty(0)
         for batch, data in _slices(batches, 2):
             sizes = np.array([len(d) + 1 for d in data])
@@ -291,7 +304,7 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
             at = np.searchsorted(priced, grams)
             new = np.ones(len(grams), dtype=bool)
             new[at < len(priced)] = priced[at[at < len(priced)]] != grams[at < len(priced)]
-            priced, prices = np.insert(priced, at[new], grams[new]), np.insert(prices, at[new], model.value.log10_probabilities(grams[new]))
+            priced, prices = np.insert(priced, at[new], grams[new]), np.insert(prices, at[new], model.log10_probabilities(grams[new]))
             scores = np.add.reduceat(prices[np.searchsorted(priced, grams)][of], starts)
             if len(priced) > HELD_KEYS:
                 priced, prices = priced[:0], prices[:0]
