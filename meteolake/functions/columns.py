@@ -84,8 +84,14 @@ def plain_number(c: str | Column) -> Column:
     """
     c = col_(c)
     text = c.cast("string")
-    # Spark writes very small and very large doubles in exponent form; the
-    # decimal cast keeps the same shortest digits, which are then trimmed.
-    decimal_text = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(decimal_text, "0+$", ""), r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, trimmed).otherwise(text)
+    # Spark writes very small and very large doubles in exponent form, such as
+    # -1.25E-7: the same digits are put after or before as many zeros.
+    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    fraction = F.substr(padded, exponent + 2)
+    large = F.concat(F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(F.instr(text, "E") > 0, plain).otherwise(text)

@@ -103,7 +103,7 @@ def lookup_by_city(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _parsed(body: Column) -> Column:
-    return F.from_json(body, REPLY_DDL)
+    return F.from_json(body, REPLY_DDL, {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def _string_field(v: Column) -> Column:
@@ -111,16 +111,22 @@ def _string_field(v: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+    """Whether the whole text is one JSON object, with nothing after it."""
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first = F.variant_get(alone, "$[0]", "variant")
+    return F.coalesce(
+        F.startswith(F.schema_of_variant(first), F.lit("OBJECT")) & F.variant_get(alone, "$[1]", "variant").isNull(),
+        F.lit(False),
+    )
 
 
-# Epoch seconds beyond this magnitude (about year 5000) cannot be a reading time.
-_MAX_EPOCH_SECONDS = 100_000_000_000
+# A timestamp holds 64-bit microseconds, and so no more seconds than these.
+_MAX_EPOCH_SECONDS = (1 << 63) // 1_000_000
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp; NULL when out of any plausible range,
-    so one absurd value cannot fail the query."""
+    """Epoch seconds as a timestamp; NULL for those that no timestamp can
+    hold, so that they cannot fail the query."""
     return F.when(F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
@@ -188,7 +194,7 @@ def epoch_to_local_time(replies: DataFrame, zone: str = "UTC") -> DataFrame:
     ``dt`` must be a JSON integer; the text is ``yyyy-MM-dd HH:mm:ss``.
     Requires a UTC session, as set by the jobs.
     """
-    dt = F.from_json(F.col("body"), "dt BIGINT").getField("dt")
+    dt = F.when(is_json_object(F.col("body")), F.from_json(F.col("body"), "dt BIGINT").getField("dt"))
     local = F.date_format(F.from_utc_timestamp(epoch_seconds_to_timestamp(F.col("dt")), zone),
                           "yyyy-MM-dd HH:mm:ss")
     return (
@@ -233,7 +239,7 @@ def validate_requests(requests: DataFrame, places: DataFrame) -> DataFrame:
         ("bad_coordinates", is_loc & ((lat < -90) | (lat > 90) | (lon < -180) | (lon > 180))),
         ("no_city", is_city & is_blank("city")),
         ("no_coordinates", is_loc & (lat.isNull() | lon.isNull())),
-        ("unknown_city", is_city & F.col("trimmed").isNotNull() & F.col("known_city").isNull()),
+        ("unknown_city", is_city & F.col("known_city").isNull()),
         ("unknown_mode", ~usable(m)),
     ]
     issues = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
@@ -410,7 +416,7 @@ c AS (
          THEN 'bad_coordinates' END,
     CASE WHEN m = 'city' AND (city IS NULL OR trimmed = '') THEN 'no_city' END,
     CASE WHEN m = 'location' AND (latitude IS NULL OR longitude IS NULL) THEN 'no_coordinates' END,
-    CASE WHEN m = 'city' AND trimmed IS NOT NULL AND known_city IS NULL THEN 'unknown_city' END,
+    CASE WHEN m = 'city' AND known_city IS NULL THEN 'unknown_city' END,
     CASE WHEN m IS NULL OR m NOT IN ('city', 'location') THEN 'unknown_mode' END
   ], lambda x: x IS NOT NULL) AS issues
   FROM j)

@@ -18,11 +18,15 @@ from meteolake.functions.columns import readings, utc_date, year_month
 
 
 def approx_distinct_locations_per_day(observations: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Estimated number of distinct non-NULL city strings per UTC day."""
+    """Estimated number of distinct non-NULL city strings per UTC day.
+
+    Sketches leave out empty strings, so each name gets a letter before it.
+    """
+    city = F.concat(F.lit("c"), F.col("city"))
     return (
         observations.where(F.col("timestamp").isNotNull())
         .groupBy(utc_date("timestamp").alias("day"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("city", lg_config_k)).alias("locations"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(city, lg_config_k)).alias("locations"))
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meteolake.operators import (
     formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
 )
-from meteolake.session import use_utc
+from meteolake.plans.daily_job import run_acquisition
+from meteolake.session import use_utc, work_folder
 from meteolake.sources import tables
 from meteolake.sources.tables import observations
 from meteolake.streaming import daily
@@ -92,7 +93,11 @@ def run_format_report(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def run_validate_observations(spark: SparkSession, lake: str) -> DataFrame:
-    return quality.validate_observations(_obs(spark, lake))
+    """Writes passing and failing readings to tables of their own and returns
+    the failing ones."""
+    folder = work_folder(spark, "validated-observations")
+    quality.write_validated(_obs(spark, lake), f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def run_city_name_variants(spark: SparkSession, lake: str) -> DataFrame:
@@ -137,7 +142,10 @@ def run_lookup_by_coordinates(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def run_acquire_observations(spark: SparkSession, lake: str) -> DataFrame:
-    return lookup.acquire_observations(*_requests_and_replies(spark, lake))
+    """Keeps the raw replies, quarantines unreadable ones, lands the readings
+    as JSON Lines per mode and returns them."""
+    folder = work_folder(spark, "acquisition")
+    return run_acquisition(spark, *_requests_and_replies(spark, lake), f"{folder}/landing", folder)
 
 
 def run_quarantine_bad_replies(spark: SparkSession, lake: str) -> DataFrame:

@@ -8,6 +8,7 @@ which jobs pin to UTC with :func:`use_utc`.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their stream checkpoints and working tables under it so that
-    they survive executor loss. The setting must be present: on a cluster it
-    names a shared file system, never a machine-local folder.
+    they survive executor loss. On a cluster the setting must be present and
+    name a shared file system; a session that runs in one process and has no
+    such folder gets a temporary one.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

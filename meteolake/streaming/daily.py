@@ -28,6 +28,7 @@ Several ways to compute the same thing:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +40,12 @@ from meteolake.schemas import READING_COLUMNS
 DAY_MICROS = 86_400_000_000
 
 
+def _raise_unless_missing(error: AnalysisException) -> None:
+    """Only a table that isn't written yet counts as empty."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def replay_daily_runs(observations: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
     """Observations with non-NULL time, each with its run's ``watermark`` and a
     ``late`` flag. Runs are the UTC landing dates, in order."""
@@ -169,7 +176,8 @@ def start_late_rows_stream(source: DataFrame, out_dir: str, runs_dir: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             earlier = spark.read.parquet(runs_dir).where(F.col("batch_id") < batch_id)
-        except Exception:
+        except AnalysisException as error:
+            _raise_unless_missing(error)
             earlier = None
         rows = batch.where(F.col("timestamp").isNotNull())
         if earlier is None:
@@ -210,7 +218,8 @@ def _state(spark: SparkSession, path: str, schema: str, before: int) -> DataFram
     """Rows of a state table written by batches before ``before``; empty if none yet."""
     try:
         table = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return spark.createDataFrame([], schema)
     return table.where(F.col("batch_id") < before)
 

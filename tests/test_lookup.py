@@ -9,6 +9,8 @@ import urllib.parse
 import pytest
 
 from conftest import assert_same_rows, duck, lake, rows_of_duck, rows_of_spark
+from meteolake.functions.columns import plain_number
+from meteolake.operators.lookup import is_json_object
 from meteolake.operators import lookup
 from meteolake.plans import lake_reports as jobs
 
@@ -140,7 +142,7 @@ def test_validate_requests_brute_force(spark, tables):
             issues.append("no_city")
         if m == "location" and (lat is None or lon is None):
             issues.append("no_coordinates")
-        if m == "city" and r.city is not None and r.city.strip() not in known:
+        if m == "city" and (r.city is None or r.city.strip() not in known):
             issues.append("unknown_city")
         if m not in ("city", "location"):
             issues.append("unknown_mode")
@@ -204,3 +206,19 @@ def test_build_request_urls_matches_sql(spark, scale):
     folder = lake(scale)
     assert_same_rows(rows_of_spark(jobs.run_build_request_urls(spark, folder)),
                      rows_of_duck(duck(folder), lookup.BUILD_REQUEST_URLS_SQL))
+
+
+@pytest.mark.parametrize(
+    "body, whole",
+    [('{"a": 1}', True), (" {} ", True), ("{'a': 1}", False), ('{"a": 1} x', False), ('{"a": 1}, {}', False), ("[1]", False), ("", False)],
+)
+def test_only_one_whole_json_object_counts_as_a_reply(spark, body, whole):
+    df = spark.createDataFrame([(body,)], "body string")
+    assert df.select(is_json_object(df["body"])).first()[0] is whole
+
+
+def test_numbers_keep_all_digits_in_plain_text(spark):
+    values = [1e20, -1.25e-7, 1234567890.1, 12.0, -7.5, 1e-20]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = [r[0] for r in df.select(plain_number("x")).collect()]
+    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
