@@ -33,7 +33,7 @@ END_OF_TEXT = 0xFF  # no UTF-8 text contains this byte
 
 GATES, BUCKETS = ORDERS + 1, 33
 LEARNING_RATE, BATCH = 0.1, 1024
-HELD_KEYS = 4_000_000
+HELD_KEYS = 1_500_000
 
 _ODD = np.array([xxhash.xxh64_intdigest(bytes([i])) | 1 for i in range(ORDERS + 1)], dtype=np.uint64)
 _END_TOKEN = xxhash.xxh64_intdigest(b"")
