@@ -67,12 +67,12 @@ def warc_record(page: dict, repeat: int, date: str) -> bytes:
 
 
 def _shard_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first page_id of every shard but the first.
+    """The first page_id of every shard but the first; pages: page_id, chars.
 
     They come from a sample chosen by a hash of the ids, so the same pages
     give the same shards; the sample has some 50 ids per shard.
     """
-    size = pages.agg(F.count("page_id").alias("n"), F.sum(F.length("html")).alias("chars")).first()
+    size = pages.agg(F.count("page_id").alias("n"), F.sum("chars").alias("chars")).first()
     shards = math.ceil((size["chars"] or 0) / shard_bytes)
     if shards < 2:
         return np.empty(0, dtype=np.int64)
@@ -97,9 +97,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
+    digests = stored(pages.select("page_id", "digest", F.length("html").alias("chars")), "page-digests")
     # Stored, so that the join can split a digest that very many pages have.
-    responses = stored(pages.groupBy("digest").agg(F.max("page_id").alias("response_id")), "responses")
-    bounds = _shard_bounds(pages, shard_bytes)
+    responses = stored(digests.groupBy("digest").agg(F.max("page_id").alias("response_id")), "responses")
+    bounds = _shard_bounds(digests, shard_bytes)
 
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
@@ -110,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(temporary)
         files.create_dir(path)
-        out, row, last, repeat = None, None, None, 0
+        out, row, last, repeat, note = None, None, None, 0, None
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -121,6 +122,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
         for batch in batches:
             for start in range(0, len(batch), 100):
                 for page in batch.slice(start, 100).to_pylist():
+                    this = (page["page_id"], page["digest"])
+                    if page["html"] is None:
+                        note = (this, page["response_id"])
+                        continue
+                    page["response_id"] = note[1] if note and note[0] == this else page["page_id"]
                     if row and (row["shard"] != page["shard"] or row["bytes"] >= file_bytes):
                         yield close()
                         file_no = row["file_no"] + 1 if row["shard"] == page["shard"] else 0
@@ -132,7 +138,6 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
                         out = files.open_output_stream(f"{path}/{name}", compression=None)
                         final = f"pages-{page['shard']:06d}-{file_no:04d}.warc.gz"
                         row = {"shard": page["shard"], "file_no": file_no, "written": name, "name": final, "records": 0, "bytes": 0}
-                    this = (page["page_id"], page["digest"])
                     repeat, last = (repeat + 1 if this == last else 0), this
                     member = gzip.compress(warc_record(page, repeat, date), 6, mtime=0)
                     out.write(member)
@@ -151,11 +156,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
                     files.move(source, target)
             yield batch
 
+    # What a revisit refers to reaches its shard as a note, a row without html
+    # that comes before the page. Payloads thus move once, straight to shards.
+    notes = digests.join(responses, "digest").where("NOT page_id <=> response_id").select("page_id", "digest", "response_id")
     sharded = (
-        with_python_workers(pages).join(responses, "digest")
+        with_python_workers(pages).unionByName(notes, allowMissingColumns=True)
         .withColumn("shard", shard_of("page_id"))
         .repartitionById(len(bounds) + 1, F.col("shard"))
-        .sortWithinPartitions("shard", "page_id", "digest", "url")
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url")
     )
     written = stored(sharded.mapInArrow(write_shard, _MANIFEST), "archives-written")
     written.repartition("name").mapInArrow(rename, _MANIFEST).write.parquet(f"{folder.rstrip('/')}/_manifest")
