@@ -25,7 +25,7 @@ from meteolake.llm.common import stored, unused_name, with_python_workers, with_
 
 CONTEXT_BYTES = (1, 2, 3, 4, 5, 6)
 ORDERS, LONGEST = len(CONTEXT_BYTES), max(CONTEXT_BYTES)
-TABLE_SLOTS = 1 << 21  # per order
+TABLE_SLOTS = 1 << 21  # per order, a power of two
 # Word counts up to this many are sent to every task; more are joined.
 MAX_SENT_WORDS = 8_000_000
 SLICE_BYTES = 1 << 21
@@ -85,7 +85,9 @@ def _slots(grams: np.ndarray, bit: int) -> np.ndarray:
     for k, length in enumerate(CONTEXT_BYTES):
         context = grams >> np.uint64(8) & np.uint64((1 << 8 * length) - 1)
         mixed = (context << np.uint64(8) | partial) * _ODD[k] + _ODD[-1]
-        slots[k] = ((mixed ^ mixed >> np.uint64(32)) * _ODD[-1] >> np.uint64(40)) % np.uint64(TABLE_SLOTS) + np.uint64(k * TABLE_SLOTS)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _ODD[-1]
+        slots[k] = (mixed >> np.uint64(40) & np.uint64(TABLE_SLOTS - 1)) + np.uint64(k * TABLE_SLOTS)
     return slots
 
 
@@ -116,6 +118,7 @@ class BitModel:
             inputs = self.table[slots]
         else:
             zeros, ones = self.table[:, slots]
+            without = without.astype(np.float32)
             inputs = log_odds(np.maximum(zeros - (1 - without), 0), np.maximum(ones - without, 0))
         gates = np.count_nonzero(inputs, axis=0)
         return inputs, gates, np.clip(np.einsum("kn,nk->n", inputs, self.weights[bit, gates]), -8, 8)
@@ -139,11 +142,10 @@ class BitModel:
                 low, share = self._buckets(odds)
                 for value in (0, 1):
                     event = w * (truth == value)
-                    np.add.at(seen[value, bit], low, event * (1 - share))
-                    np.add.at(seen[value, bit], low + 1, event * share)
+                    seen[value, bit] += np.bincount(low, event * (1 - share), BUCKETS)
+                    seen[value, bit] += np.bincount(low + 1, event * share, BUCKETS)
                 error = (truth - 1 / (1 + np.exp(-odds))) * w
-                step = np.zeros((GATES, ORDERS))
-                np.add.at(step, gates, (inputs * error).T)
+                step = np.stack([np.bincount(gates, x, GATES) for x in inputs * error], axis=1)
                 self.weights[bit] += LEARNING_RATE * step / np.maximum(np.bincount(gates, w, GATES), 1)[:, None]
         return seen
 
@@ -220,7 +222,7 @@ def train(grams: DataFrame) -> BitModel:
             for bit in range(8):
                 truth = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
                 for slots in _slots(keys, bit):
-                    np.add.at(counts, (truth, slots), n)
+                    np.add.at(counts.reshape(-1), truth * counts.shape[1] + slots, n)
         used = np.flatnonzero(counts.any(axis=0))
         for slot in np.array_split(used, len(used) // 100_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[0, slot]), pa.array(counts[1, slot])], names=["slot", "zeros", "ones"])
