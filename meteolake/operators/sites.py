@@ -25,6 +25,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.functions.columns import month_of_year, nan_to_null
+from meteolake.operators.peaks import top_per_group
+
 _LABEL_SCHEMA = "city string, ci long, cj long, site_latitude float, site_longitude float"
 
 
@@ -161,9 +164,8 @@ def site_readings_summary(observations: DataFrame, max_degrees: float = 1.0) ->
     """Per city string and site: row count and average, lowest and highest
     temperature, so that same-named places are reported apart.
 
-    Readings are matched to their point's site label; the label table has
-    one row per distinct point, and Spark broadcasts it only while its
-    measured size stays under the broadcast threshold.
+    Readings are aggregated per point before they meet the site labels, so a
+    busy point is one row in the join.
     Columns: city, site_latitude, site_longitude, readings,
     average_temperature, minimum_temperature, maximum_temperature.
     """
@@ -174,18 +176,49 @@ def site_readings_summary(observations: DataFrame, max_degrees: float = 1.0) ->
     rows = observations.where(
         F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select("city", "latitude", "longitude", temperature.alias("temperature"))
+    per_point = rows.groupBy("city", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("temperature").alias("known"),
+        F.sum("temperature").alias("total"),
+        F.min("temperature").alias("low"),
+        F.max("temperature").alias("high"),
+    )
     return (
-        rows.join(labels, ["city", "latitude", "longitude"])
+        per_point.join(labels, ["city", "latitude", "longitude"])
         .groupBy("city", "site_latitude", "site_longitude")
         .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("temperature").alias("average_temperature"),
-            F.min("temperature").alias("minimum_temperature"),
-            F.max("temperature").alias("maximum_temperature"),
+            F.sum("n").alias("readings"),
+            F.try_divide(F.sum("total"), F.sum("known")).alias("average_temperature"),
+            F.min("low").alias("minimum_temperature"),
+            F.max("high").alias("maximum_temperature"),
         )
     )
 
 
+def site_monthly_peak(observations: DataFrame, max_degrees: float = 1.0) -> DataFrame:
+    """Per city string, site and calendar month, the hottest reading.
+
+    Readings without a city or coordinates have no site; those of one location
+    form one group. Each point's own peak is found first, so the join with the
+    site labels has one row per point and month.
+    Columns: location, site_latitude, site_longitude, date_time, temperature,
+    max_temperature, month_only.
+    """
+    point = ["location", "latitude", "longitude"]
+    rows = observations.select(
+        F.col("city").alias("location"), "latitude", "longitude", F.col("timestamp").alias("date_time"),
+        nan_to_null("temp").alias("temperature"), nan_to_null("temp_max").alias("max_temperature"),
+        month_of_year("timestamp").alias("month_only"),
+    )
+    labels = split_same_named_cities(observations, max_degrees).select(
+        F.col("city").alias("location"), "latitude", "longitude", "site_latitude", "site_longitude"
+    )
+    per_point = top_per_group(rows, [*point, "month_only"]).join(labels, point, "left")
+    return top_per_group(per_point, ["location", "site_latitude", "site_longitude", "month_only"]).select(
+        "location", "site_latitude", "site_longitude", "date_time", "temperature", "max_temperature", "month_only"
+    )
+
+
 # Each name's distinct points and their site's least point, as a DuckDB CTE
 # (a recursive closure over linked pairs, fine for checking small tables).
 _SITE_LABELS_CTE = """
@@ -226,3 +259,21 @@ FROM observations o JOIN labels
   ON o.city = labels.city AND o.latitude = labels.latitude AND o.longitude = labels.longitude
 GROUP BY o.city, labels.site_latitude, labels.site_longitude
 """
+
+# Hottest reading per name, site and calendar month, as DuckDB SQL.
+SITE_MONTHLY_PEAK_SQL = _SITE_LABELS_CTE + """
+SELECT location, site_latitude, site_longitude, date_time, temperature, max_temperature, month_only
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY location, site_latitude, site_longitude, month_only
+           ORDER BY max_temperature DESC NULLS LAST, date_time ASC NULLS LAST,
+                    temperature DESC NULLS LAST) AS rk
+  FROM (
+    SELECT o.city AS location, labels.site_latitude, labels.site_longitude, o."timestamp" AS date_time,
+           CASE WHEN isnan(o.temp) THEN NULL ELSE o.temp END AS temperature,
+           CASE WHEN isnan(o.temp_max) THEN NULL ELSE o.temp_max END AS max_temperature,
+           CAST(month(timezone('UTC', o."timestamp")) AS INTEGER) AS month_only
+    FROM observations o LEFT JOIN labels
+      ON o.city = labels.city AND o.latitude = labels.latitude AND o.longitude = labels.longitude))
+WHERE rk = 1
+"""

@@ -203,3 +203,7 @@ def run_coordinate_drift_report(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_site_readings_summary(spark: SparkSession, lake: str) -> DataFrame:
     return sites.site_readings_summary(_obs(spark, lake))
+
+
+def run_site_monthly_peak(spark: SparkSession, lake: str) -> DataFrame:
+    return sites.site_monthly_peak(_obs(spark, lake))

@@ -118,6 +118,15 @@ def test_more_statements(spark, scale, job, sql):
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_site_monthly_peak_matches_sql(spark, scale):
+    from meteolake.operators import sites
+
+    folder = lake(scale)
+    assert_same_rows(rows_of_spark(jobs.run_site_monthly_peak(spark, folder)),
+                     rows_of_duck(duck(folder), sites.SITE_MONTHLY_PEAK_SQL))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_site_readings_summary_matches_sql(spark, scale):
     from meteolake.operators import sites
