@@ -300,7 +300,8 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
     """Incremental daily runs over a stream of observations, exact for any
     micro-batch size.
 
-    A micro-batch may hold several landing days or part of one; every row is
+    A micro-batch may hold several landing days, but whole ones: a day that
+    spans two batches can be closed before its later rows arrive. Every row is
     tested against the watermark of its own run (the greatest reading time of
     earlier runs minus the lateness), using a small state table of per-run
     maxima. Outputs under ``out_root``, each partitioned by batch id and
