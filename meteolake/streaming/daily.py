@@ -297,8 +297,7 @@ def daily_runs_batch(batch: DataFrame, batch_id: int, out_root: str, lateness_se
 
 def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
                      lateness_seconds: int = 86_400) -> StreamingQuery:
-    """Incremental daily runs over a stream of observations, exact for any
-    micro-batch size.
+    """Incremental daily runs over a stream of observations.
 
     A micro-batch may hold several landing days, but whole ones: a day that
     spans two batches can be closed before its later rows arrive. Every row is
