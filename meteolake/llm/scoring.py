@@ -10,7 +10,6 @@ without itself. A word-frequency score is given for comparison.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +25,7 @@ from meteolake.llm.common import stored, unused_name, with_python_workers, with_
 CONTEXT_BYTES = (1, 2, 3, 4, 5, 6)
 ORDERS, LONGEST = len(CONTEXT_BYTES), max(CONTEXT_BYTES)
 TABLE_SLOTS = 1 << 21  # per order, a power of two
+BLOCK_SLOTS = 1 << 14  # slots that travel together
 # Word counts up to this many are sent to every task; more are joined.
 MAX_SENT_WORDS = 8_000_000
 SLICE_BYTES = 1 << 21
@@ -33,10 +33,13 @@ END_OF_TEXT = 0xFF  # no UTF-8 text contains this byte
 
 GATES, BUCKETS = ORDERS + 1, 33
 LEARNING_RATE, BATCH = 0.1, 1024
+PRICED_AT_ONCE = 4096
 HELD_KEYS = 1_500_000
 
 _ODD = np.array([xxhash.xxh64_intdigest(bytes([i])) | 1 for i in range(ORDERS + 1)], dtype=np.uint64)
 _END_TOKEN = xxhash.xxh64_intdigest(b"")
+# Marks a word's key, which is thus negative as a signed long; n-grams have 56 bits.
+_WORD = np.uint64(1 << 63)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -44,18 +47,27 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").lower()
 
 
-def _tokens(data: bytes) -> list[int]:
-    """A hash for each word, then one for the end of the text."""
-    return [*map(xxhash.xxh64_intdigest, data.split()), _END_TOKEN]
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each word and for the end of each text; tokens per text."""
+    keys, ends = [], []
+    for text in texts:
+        keys += map(xxhash.xxh64_intdigest, text.split())
+        keys.append(_END_TOKEN)
+        ends.append(len(keys))
+    return np.array(keys, dtype=np.uint64) | _WORD, np.diff(ends, prepend=0)
 
 
 def _grams(texts: list[bytes]) -> np.ndarray:
-    """Each byte with the ``LONGEST`` before it, packed; one more for each end."""
+    """Each byte below the ``LONGEST`` before it, the nearest of them on top.
+
+    There is one more for each end. N-grams in order have their contexts of
+    every length in order, so that sorted ones use nearby slots.
+    """
     edge = bytes([END_OF_TEXT])
     data = np.frombuffer(edge * LONGEST + b"".join(t + edge + edge * LONGEST for t in texts), dtype=np.uint8).astype(np.uint64)
-    packed = np.zeros(len(data) - LONGEST, dtype=np.uint64)
-    for k in range(LONGEST + 1):
-        packed = packed << np.uint64(8) | data[k : k + len(packed)]
+    packed = data[LONGEST:].copy()
+    for k in range(1, LONGEST + 1):
+        packed |= data[LONGEST - k : len(data) - k] << np.uint64(8 * (LONGEST + 1 - k))
     ends = np.cumsum([len(t) + 1 + LONGEST for t in texts])
     padding = (ends[:, None] - 1 - np.arange(LONGEST)).ravel()
     keep = np.ones(len(packed), dtype=bool)
@@ -75,20 +87,24 @@ def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
                 start, size, texts = i + 1, 0, []
 
 
-def _slots(grams: np.ndarray, bit: int) -> np.ndarray:
-    """Per order (row) the table slots that predict ``bit`` of the last bytes.
+def _bits(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the last bytes: its slots, a row per order, and the bit.
 
-    The bits before it are part of the context; a leading 1 marks their number.
+    The bits before it are part of the context. A context is hashed once for
+    each half of the byte; the slots of the bits within it lie side by side.
     """
-    partial = (grams & np.uint64(0xFF) | np.uint64(0x100)) >> np.uint64(8 - bit)
-    slots = np.empty((ORDERS, len(grams)), dtype=np.int64)
-    for k, length in enumerate(CONTEXT_BYTES):
-        context = grams >> np.uint64(8) & np.uint64((1 << 8 * length) - 1)
-        mixed = (context << np.uint64(8) | partial) * _ODD[k] + _ODD[-1]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= _ODD[-1]
-        slots[k] = (mixed >> np.uint64(40) & np.uint64(TABLE_SLOTS - 1)) + np.uint64(k * TABLE_SLOTS)
-    return slots
+    for half in (4, 0):
+        before = (grams & np.uint64(0xFF) | np.uint64(0x100)) >> np.uint64(4 + half)
+        places = np.empty((ORDERS, len(grams)), dtype=np.int64)
+        for k, length in enumerate(CONTEXT_BYTES):
+            context = grams >> np.uint64(8 * (LONGEST + 1 - length))
+            mixed = (context << np.uint64(8) | before) * _ODD[k] + _ODD[-1]
+            mixed ^= mixed >> np.uint64(32)
+            mixed *= _ODD[-1]
+            places[k] = (mixed >> np.uint64(40) & np.uint64(TABLE_SLOTS - 1)) + np.uint64(k * TABLE_SLOTS)
+        digit = (grams >> np.uint64(half)).astype(np.int64) & 15 | 16
+        for bit in (3, 2, 1, 0):
+            yield places ^ digit >> bit + 1, digit >> bit & 1
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -96,80 +112,72 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BitModel:
-    """Predictions or counts per slot, mixer weights and refinement map."""
+class Mixer:
+    """Weighs the orders' predictions, then refines the result."""
 
-    table: np.ndarray  # (ORDERS * TABLE_SLOTS) log-odds of a 1, or (2, ...) counts of 0 and 1
     weights: np.ndarray  # (8 bits, GATES, ORDERS)
     refined: np.ndarray  # (8 bits, BUCKETS), probability of a 1
 
     @classmethod
-    def fresh(cls, table: np.ndarray) -> BitModel:
+    def fresh(cls) -> Mixer:
         even = 1 / (1 + np.exp(-np.linspace(-8, 8, BUCKETS)))
-        return cls(table, np.full((8, GATES, ORDERS), 0.4), np.tile(even, (8, 1)))
-
-    def mix(self, grams: np.ndarray, bit: int, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, gates (how many orders lean either way) and mixed log-odds.
-
-        ``without``: the true bits, if the table holds counts and one event of
-        each n-gram is to be left out of them."""
-        slots = _slots(grams, bit)
-        if without is None:
-            inputs = self.table[slots]
-        else:
-            zeros, ones = self.table[:, slots]
-            without = without.astype(np.float32)
-            inputs = log_odds(np.maximum(zeros - (1 - without), 0), np.maximum(ones - without, 0))
-        gates = np.count_nonzero(inputs, axis=0)
-        return inputs, gates, np.clip(np.einsum("kn,nk->n", inputs, self.weights[bit, gates]), -8, 8)
+        return cls(np.full((8, GATES, ORDERS), 0.4, dtype=np.float32), np.tile(even, (8, 1)))
+
+    def mix(self, bit: int, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Log-odds of a 1; a gate is the number of orders that lean either way."""
+        return np.clip((self.weights[bit] @ inputs)[gates, np.arange(len(gates))], -8, 8)
 
     def _buckets(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = (odds + 8) / 16 * (BUCKETS - 1)
         low = np.minimum(place.astype(np.int64), BUCKETS - 2)
         return low, place - low
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def learn(self, counts: np.ndarray, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
         """One online pass over n-grams; gives the events seen per map bucket.
 
-        Each small batch is predicted before the weights move towards it.
+        ``counts`` holds each slot's counts of 0 and 1, from which one event of
+        the n-gram itself is left out. Each small batch is predicted before the
+        weights move towards it.
         """
-        seen = np.zeros((2, 8, BUCKETS))
-        for start in range(0, len(grams), BATCH):
-            part, w = grams[start : start + BATCH], counts[start : start + BATCH].astype(float)
-            for bit in range(8):
-                truth = (part >> np.uint64(7 - bit) & np.uint64(1)).astype(np.float64)
-                inputs, gates, odds = self.mix(part, bit, truth)
-                low, share = self._buckets(odds)
-                for value in (0, 1):
-                    event = w * (truth == value)
-                    seen[value, bit] += np.bincount(low, event * (1 - share), BUCKETS)
-                    seen[value, bit] += np.bincount(low + 1, event * share, BUCKETS)
-                error = (truth - 1 / (1 + np.exp(-odds))) * w
-                step = np.stack([np.bincount(gates, x, GATES) for x in inputs * error], axis=1)
-                self.weights[bit] += LEARNING_RATE * step / np.maximum(np.bincount(gates, w, GATES), 1)[:, None]
+        seen = np.zeros((8, 2 * BUCKETS))
+        times = times.astype(np.float32)
+        for bit, (slots, truth) in enumerate(_bits(grams)):
+            found, one = np.take(counts, slots, axis=0), truth.astype(np.float32)
+            inputs = log_odds(np.maximum(found[..., 0] - (1 - one), 0), np.maximum(found[..., 1] - one, 0))
+            gates = np.count_nonzero(inputs, axis=0)
+            odds = np.empty(len(grams), dtype=np.float32)
+            for start in range(0, len(grams), BATCH):
+                part = slice(start, start + BATCH)
+                odds[part] = self.mix(bit, inputs[:, part], gates[part])
+                error = (one[part] - 1 / (1 + np.exp(-odds[part]))) * times[part]
+                of_gate = (gates[part] == np.arange(GATES)[:, None]).astype(np.float32)
+                step = (of_gate * error) @ inputs[:, part].T
+                self.weights[bit] += np.float32(LEARNING_RATE) * step / np.maximum(of_gate @ times[part], 1)[:, None]
+            low, share = self._buckets(odds)
+            low += truth * BUCKETS
+            seen[bit] += np.bincount(low, times * (1 - share), 2 * BUCKETS) + np.bincount(low + 1, times * share, 2 * BUCKETS)
         return seen
 
-    def log10_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of each n-gram's last byte after the bytes before it."""
+    def log10_probabilities(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Of each n-gram's last byte after the bytes before it.
+
+        ``table`` holds each slot's log-odds of a 1.
+        """
         total = np.zeros(len(grams))
-        for bit in range(8):
-            _, _, odds = self.mix(grams, bit)
-            low, share = self._buckets(odds)
-            refined = self.refined[bit, low] * (1 - share) + self.refined[bit, low + 1] * share
-            one = (1 / (1 + np.exp(-odds)) + refined) / 2
-            total += np.log10(np.where(grams >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+        for start in range(0, len(grams), PRICED_AT_ONCE):
+            part = slice(start, start + PRICED_AT_ONCE)
+            chance = np.ones(len(grams[part]))
+            for bit, (slots, truth) in enumerate(_bits(grams[part])):
+                inputs = np.take(table, slots)
+                odds = self.mix(bit, inputs, np.count_nonzero(inputs, axis=0))
+                low, share = self._buckets(odds)
+                refined = self.refined[bit, low] * (1 - share) + self.refined[bit, low + 1] * share
+                one = (1 / (1 + np.exp(-odds)) + refined) / 2
+                chance *= np.where(truth, one, 1 - one)
+            total[part] = np.log10(chance)
         return total
 
 
-def _packed(table: np.ndarray) -> tuple[bytes, tuple[int, ...]]:
-    """A small form to send: a table of few texts is nearly all zeros."""
-    return zlib.compress(table.astype(np.float32).tobytes(), 1), table.shape
-
-
-def _unpacked(packed: tuple[bytes, tuple[int, ...]]) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed[0]), dtype=np.float32).reshape(packed[1])
-
-
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -178,91 +186,118 @@ def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
-    """Counts over all ``text`` values: kind (word or gram), key, n.
+    """Counts over all ``text`` values: key, n. Words have negative keys, n-grams others.
 
     Tasks add up their own counts and pass them on when they hold millions of
     keys, so memory stays bounded and frequent keys travel rarely.
     """
-    names = ["kind", "key", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {"word": [], "gram": []}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def flush(kind: str) -> pa.RecordBatch:
-            keys, counts = _merge(*map(np.concatenate, zip(*held[kind])))
-            held[kind] = []
-            return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys.view(np.int64)), pa.array(counts)], names=names)
+        def flush() -> pa.RecordBatch:
+            keys, counts = held.pop()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
         for _, data in _slices(batches, 0):
-            words = np.array([t for d in data for t in _tokens(d)], dtype=np.uint64)
-            for kind, keys in (("word", words), ("gram", _grams(data))):
-                held[kind].append(np.unique(keys, return_counts=True))
-                if sum(len(k) for k, _ in held[kind]) > HELD_KEYS:
-                    merged = _merge(*map(np.concatenate, zip(*held[kind])))
-                    held[kind] = [merged]
-                    if len(merged[0]) > HELD_KEYS // 2:
-                        yield flush(kind)
-        yield from (flush(kind) for kind in held if held[kind])
+            held += [np.unique(keys, return_counts=True) for keys in (_tokens(data)[0], _grams(data))]
+            if sum(len(k) for k, _ in held) > 2 * HELD_KEYS:
+                held = [_merge(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) > HELD_KEYS:
+                    yield flush()
+        if held:
+            held = [_merge(*map(np.concatenate, zip(*held)))]
+            yield flush()
+
+    counted = with_python_workers(texts.select("text")).mapInArrow(run, "key long, n long")
+    # In the order of a hash, as learning needs n-grams of all kinds side by side.
+    return counted.groupBy("key").agg(F.sum("n").alias("n")).sortWithinPartitions(F.xxhash64("key"))
+
+
+def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of 0 and 1 per slot, from n-grams; gives each block's used slots."""
+    counts = np.zeros((ORDERS * TABLE_SLOTS, 2), dtype=np.float32)
+    for batch in batches:
+        grams, times = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        order = np.argsort(grams)
+        times = np.tile(times[order].astype(np.float32), ORDERS)
+        for slots, truth in _bits(grams[order]):
+            np.add.at(counts.reshape(-1), (slots * 2 + truth).ravel(), times)
+    for block, part in enumerate(np.split(counts, len(counts) // BLOCK_SLOTS)):
+        used = np.flatnonzero(part.any(axis=1))
+        if len(used):
+            yield pa.RecordBatch.from_pydict({"block": [block], "slots": [used.astype(np.uint16).tobytes()], "counts": [part[used].tobytes()]})
 
-    counted = with_python_workers(texts.select("text")).mapInArrow(run, "kind string, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of each block, from rows sorted by block."""
+    current, total = None, np.zeros((BLOCK_SLOTS, 2), dtype=np.float32)
 
-def train(grams: DataFrame) -> BitModel:
-    """Fits the bit model to n-gram counts (key, n) of the whole corpus.
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"block": [current], "packed": [pa.compress(total.tobytes(), "zstd", asbytes=True)]})
 
-    Only tables of fixed size reach the driver: the slots, and per task the
-    mixer's weights, which are averaged, and the map's counts, which are added.
-    """
+    for batch in batches:
+        for block, slots, counts in zip(*batch.columns):
+            if block.as_py() != current:
+                if current is not None:
+                    yield packed()
+                current = block.as_py()
+                total[:] = 0
+            total[np.frombuffer(slots.as_buffer(), dtype=np.uint16)] += np.frombuffer(counts.as_buffer(), dtype=np.float32).reshape(-1, 2)
+    if current is not None:
+        yield packed()
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDERS * TABLE_SLOTS), dtype=np.float32)
-        for batch in batches:
-            keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.float32)
-            for bit in range(8):
-                truth = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-                for slots in _slots(keys, bit):
-                    np.add.at(counts.reshape(-1), truth * counts.shape[1] + slots, n)
-        used = np.flatnonzero(counts.any(axis=0))
-        for slot in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[0, slot]), pa.array(counts[1, slot])], names=["slot", "zeros", "ones"])
 
+def count_slots(grams: DataFrame) -> list[tuple[int, bytes]]:
+    """The slot table of all n-grams (key, n), as numbered, compressed blocks.
+
+    Its size is fixed, whatever the corpus.
+    """
     # N-grams that share three bytes of context share most slots, so keeping
     # them together leaves few slots to be added up between tasks.
-    by_context = grams.repartition(F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFFFF)))
-    filled = (
-        by_context.mapInArrow(fill, "slot long, zeros float, ones float")
-        .groupBy("slot")
-        .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones"))
-    )
-    table = filled.toArrow()
-    counts = np.zeros((2, ORDERS * TABLE_SLOTS), dtype=np.float32)
-    slot = table.column("slot").to_numpy()
-    counts[0, slot], counts[1, slot] = table.column("zeros").to_numpy(), table.column("ones").to_numpy()
-    model = BitModel.fresh(log_odds(*counts))
-    shared = grams.sparkSession.sparkContext.broadcast(_packed(counts))
+    by_context = grams.repartition(F.shiftright("key", 8 * (LONGEST - 2)))
+    filled = by_context.mapInArrow(_fill_slots, "block long, slots binary, counts binary")
+    added = filled.repartition("block").sortWithinPartitions("block").mapInArrow(_add_blocks, "block long, packed binary")
+    return [(r["block"], bytes(r["packed"])) for r in added.collect()]
+
+
+def _unpacked(blocks: list[tuple[int, bytes]]) -> Iterator[tuple[slice, np.ndarray]]:
+    """Places and counts of each block's slots."""
+    for block, packed in blocks:
+        counts = np.frombuffer(pa.decompress(packed, BLOCK_SLOTS * 8, "zstd"), dtype=np.float32)
+        yield slice(block * BLOCK_SLOTS, (block + 1) * BLOCK_SLOTS), counts.reshape(-1, 2)
+
+
+def train_mixer(grams: DataFrame, blocks: Broadcast) -> Mixer:
+    """Fits mixer and map to n-gram counts (key, n) of the whole corpus.
+
+    Only a few thousand numbers reach the driver: the weights that each task
+    learnt, averaged, and the map's counts, added up.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, total = BitModel.fresh(_unpacked(shared.value)), np.zeros((2, 8, BUCKETS)), 0
+        counts = np.zeros((ORDERS * TABLE_SLOTS, 2), dtype=np.float32)
+        for place, part in _unpacked(blocks.value):
+            counts[place] = part
+        own, seen, total = Mixer.fresh(), np.zeros((8, 2 * BUCKETS)), 0
         for batch in batches:
-            keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            seen += own.learn(keys, n)
-            total += len(keys)
+            seen += own.learn(counts, batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
+            total += len(batch)
         if total:
-            values = np.concatenate([own.weights.ravel() * total, seen.ravel(), [total]])
+            values = np.concatenate([own.weights.ravel() * float(total), seen.ravel(), [total]])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
 
-    # Hash order, so that every task learns from n-grams of all kinds.
-    learnt = grams.repartition("key").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    mixer = Mixer.fresh()
+    learnt = grams.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
     if rows := learnt.collect():
         values = np.zeros(len(rows))
         for r in rows:
             values[r["place"]] = r["value"]
-        size = model.weights.size
-        model.weights = (values[:size] / values[-1]).reshape(model.weights.shape)
-        zeros, ones = values[size:-1].reshape(2, 8, BUCKETS)
-        model.refined = (ones + 10 * model.refined) / (zeros + ones + 10)
-    return model
+        size = mixer.weights.size
+        mixer.weights = (values[:size] / values[-1]).reshape(mixer.weights.shape).astype(np.float32)
+        zeros, ones = values[size:-1].reshape(8, 2, BUCKETS).transpose(1, 0, 2)
+        mixer.refined = (ones + 10 * mixer.refined) / (zeros + ones + 10)
+    return mixer
 
 
 def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:
@@ -276,11 +311,10 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     """
     spark = documents.sparkSession
     counts = stored(count_corpus(training), "corpus-counts")
-    words = counts.where("kind = 'word'").select("key", "n")
+    words, grams = counts.where("key < 0"), counts.where("key >= 0")
     total = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    model = train(counts.where("kind = 'gram'").select("key", "n"))
-    weights, refined = model.weights, model.refined
-    table_sent = spark.sparkContext.broadcast(_packed(model.table))
+    blocks = spark.sparkContext.broadcast(count_slots(grams))
+    mixer = train_mixer(grams, blocks)
     row = unused_name(documents, "row_key")
     log_of = lambda c: np.log10((c + 0.1) / (total["tokens"] + 0.1 * (total["kinds"] + 1)))
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -296,7 +330,9 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = BitModel(_unpacked(table_sent.value), weights, refined)
+        table = np.zeros(ORDERS * TABLE_SLOTS, dtype=np.float32)
+        for place, counts in _unpacked(blocks.value):
+            table[place] = log_odds(counts[:, 0], counts[:, 1])
         priced, prices = np.empty(0, dtype=np.uint64), np.empty(0)
         for batch, data in _slices(batches, 2):
             sizes = np.array([len(d) + 1 for d in data])
@@ -306,15 +342,14 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
             at = np.searchsorted(priced, grams)
             new = np.ones(len(grams), dtype=bool)
             new[at < len(priced)] = priced[at[at < len(priced)]] != grams[at < len(priced)]
-            priced, prices = np.insert(priced, at[new], grams[new]), np.insert(prices, at[new], model.log10_probabilities(grams[new]))
+            priced, prices = np.insert(priced, at[new], grams[new]), np.insert(prices, at[new], mixer.log10_probabilities(table, grams[new]))
             scores = np.add.reduceat(prices[np.searchsorted(priced, grams)][of], starts)
             if len(priced) > HELD_KEYS:
                 priced, prices = priced[:0], prices[:0]
-            tokens = [_tokens(d) for d in data]
-            n = np.array([len(t) for t in tokens])
+            tokens, n = _tokens(data)
             known, base = np.zeros(len(n), dtype=np.int64), np.zeros(len(n))
             if sent:
-                keys, of = np.unique(np.concatenate([np.array(t, dtype=np.uint64) for t in tokens]), return_inverse=True)
+                keys, of = np.unique(tokens, return_inverse=True)
                 all_keys, all_counts = sent.value
                 count = np.zeros(len(keys), dtype=np.int64)
                 if len(all_keys):
@@ -343,7 +378,7 @@ def _word_scores(documents: DataFrame, row: str, words: DataFrame, unknown: floa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens, times = np.unique(np.array(_tokens(_bytes(text.as_py())), dtype=np.uint64), return_counts=True)
+                tokens, times = np.unique(_tokens([_bytes(text.as_py())])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([key] * len(tokens), pa.int64()), pa.array(tokens.view(np.int64)), pa.array(times)], names=["row", "key", "times"])
 
     tokens = with_python_workers(documents.select(row, "text")).mapInArrow(run, "row long, key long, times long")
