@@ -28,7 +28,7 @@ TABLE_SLOTS = 1 << 21  # per order, a power of two
 BLOCK_SLOTS = 1 << 14  # slots that travel together
 # Word counts up to this many are sent to every task; more are joined.
 MAX_SENT_WORDS = 8_000_000
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 END_OF_TEXT = 0xFF  # no UTF-8 text contains this byte
 
 GATES, BUCKETS = ORDERS + 1, 33
@@ -168,7 +168,7 @@ class Mixer:
             part = slice(start, start + PRICED_AT_ONCE)
             chance = np.ones(len(grams[part]))
             for bit, (slots, truth) in enumerate(_bits(grams[part])):
-                inputs = np.take(table, slots)
+                inputs = np.take(table, slots).astype(np.float32)
                 odds = self.mix(bit, inputs, np.count_nonzero(inputs, axis=0))
                 low, share = self._buckets(odds)
                 refined = self.refined[bit, low] * (1 - share) + self.refined[bit, low + 1] * share
@@ -315,6 +315,12 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     total = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     blocks = spark.sparkContext.broadcast(count_slots(grams))
     mixer = train_mixer(grams, blocks)
+    # Half precision does for predictions and takes a quarter of the counts' room.
+    table = np.zeros(ORDERS * TABLE_SLOTS, dtype=np.float16)
+    for place, part in _unpacked(blocks.value):
+        table[place] = log_odds(part[:, 0], part[:, 1])
+    blocks.destroy()
+    table_sent = spark.sparkContext.broadcast(table)
     row = unused_name(documents, "row_key")
     log_of = lambda c: np.log10((c + 0.1) / (total["tokens"] + 0.1 * (total["kinds"] + 1)))
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -330,9 +336,7 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(ORDERS * TABLE_SLOTS, dtype=np.float32)
-        for place, counts in _unpacked(blocks.value):
-            table[place] = log_odds(counts[:, 0], counts[:, 1])
+        table = table_sent.value
         priced, prices = np.empty(0, dtype=np.uint64), np.empty(0)
         for batch, data in _slices(batches, 2):
             sizes = np.array([len(d) + 1 for d in data])
