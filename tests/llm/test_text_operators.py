@@ -82,6 +82,14 @@ def test_repeated_passage_is_found_and_cut_once(spark):
     assert all(prose(i + 11, 90) in after[i] for i in range(3))
 
 
+def test_passage_with_a_word_put_in_is_found_from_either_text():
+    shared = prose(5, 50).split()
+    plain = " ".join([prose(6, 100), *shared, prose(7, 60)])
+    longer = " ".join([prose(8, 100), *shared[:25], "new", *shared[25:], prose(9, 60)])
+    assert [p[:2] for p in passages.similar_passages(plain, longer, [0, -1])] == [(100, 50)]
+    assert [p[:2] for p in passages.similar_passages(longer, plain, [0, 1])] == [(100, 51)]
+
+
 def test_reworded_question_needs_consistent_values(spark):
     item = "Anna gave 5 apples to her friend, who then cut each of the 5 apples into pieces."
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
