@@ -82,6 +82,20 @@ def test_repeated_passage_is_found_and_cut_once(spark):
     assert all(prose(i + 11, 90) in after[i] for i in range(3))
 
 
+def test_passage_of_many_documents_stays_in_one(spark):
+    shared = prose(10, 50)
+    texts = [f"{prose(1000 + i, 60)} {shared} {prose(3000 + i, 60)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")
+    try:
+        left = [r.text for r in passages.cut_repeats(docs).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert len(left) == 300 and sum(shared in t for t in left) == 1
+
+
 def test_passage_with_a_word_put_in_is_found_from_either_text():
     shared = prose(5, 50).split()
     plain = " ".join([prose(6, 100), *shared, prose(7, 60)])
