@@ -76,8 +76,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_covered: float =
     names, numbers or units than the benchmark).
 
     A match whose values are not consistent is left out: each value of the
-    benchmark must stand for one value of the document throughout. Where a
-    document repeats a window, its first occurrence counts.
+    benchmark must stand for one value of the document throughout. Each place
+    that an item may start from is judged by the windows in line with it, so
+    other sentences with the same template don't matter. An item may be spread
+    over twice its own length. Where a document holds an item more than once,
+    ``covered`` is that of the fullest match, and ``changed_values`` is false if
+    one match has the benchmark's values.
 
     ``benchmark`` has item_id and text; of repeated item_ids one text counts.
     Texts without words match nothing, and rows with equal doc_id and text
@@ -97,34 +101,64 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_covered: float =
     )
     windows = documents.select("doc_id", _key().alias("doc_key"), F.posexplode(_windows(template(text))).alias("doc_at", "window"))
     pair = ["doc_id", "doc_key", "item_id", "item_words"]
+    # Sections of a document overlap by half, so that one of them holds all of a match.
+    length = 2 * F.greatest("item_words", F.lit(WINDOW_WORDS))
+    section = F.floor(F.col("doc_at") / length)
+    place = F.struct("item_at", "doc_at")
     places = (
         windows.join(item_windows, "window")
-        .groupBy(*pair, "item_at")
-        .agg(F.min("doc_at").alias("doc_at"))
-        .groupBy(*pair)
-        .agg(F.collect_list(F.struct("item_at", "doc_at")).alias("places"))
+        .select(*pair, place.alias("place"), F.explode(F.array(section, section - 1)).alias("section"))
+        .groupBy(*pair, "section")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    coverage = lambda places: F.least(
+        F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p["item_at"], p["item_at"] + WINDOW_WORDS - 1))))),
+        F.col("item_words"),
+    ) / F.col("item_words")
+    # From each start, a window counts where it lies closest to its due place:
+    # once no further off than an item may lack words, once anywhere near.
+    starts = F.array_distinct(F.transform("places", lambda p: p["doc_at"] - p["item_at"]))
+    slack = F.array(F.ceil(F.col("item_words") * (1 - min_covered)), F.col("item_words").cast("long"))
+    off = F.abs(F.col("place.doc_at") - F.col("place.item_at") - F.col("start"))
+    run = [*pair, "section", "start", "slack"]
+    found = stored(
+        places.where(coverage(F.col("places")) >= min_covered)
+        .withColumn("start", F.explode(starts))
+        .withColumn("slack", F.explode(slack))
+        .withColumn("place", F.explode("places"))
+        .where(off <= F.col("slack"))
+        .groupBy(*run, F.col("place.item_at").alias("item_at"))
+        .agg(F.min_by("place.doc_at", F.struct(off, "place.doc_at")).alias("doc_at"))
+        .groupBy(*run)
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        .withColumn("covered", coverage(F.col("places")))
+        .where(F.col("covered") >= min_covered)
+        .groupBy("doc_id", "doc_key", "item_id")
+        .agg(F.collect_set(F.struct("covered", "places")).alias("runs")),
+        "benchmark-matches",
     )
-    inside = F.flatten(F.transform("places", lambda p: F.sequence(p["item_at"], p["item_at"] + WINDOW_WORDS - 1)))
-    covered = F.least(F.size(F.array_distinct(inside)), F.col("item_words")) / F.col("item_words")
-    found = stored(places.withColumn("covered", covered).where(F.col("covered") >= min_covered), "benchmark-matches")
 
     # Only matches with items that hold values need the documents' values.
     has_values = F.exists("item_filled", lambda w: F.startswith(w, F.lit("<")))
-    result = ["doc_id", "doc_key", "item_id", "covered"]
-    without = found.join(items.where(~has_values), "item_id").select(*result, F.lit(False).alias("changed_values"))
+    result = ["doc_id", "doc_key", "item_id"]
+    without = found.join(items.where(~has_values), "item_id").select(
+        *result, F.array_max("runs.covered").alias("covered"), F.lit(False).alias("changed_values")
+    )
     texts = documents.select(_key().alias("doc_key"), "text").alias("d")
     matched = found.join(items.where(has_values).select("item_id", "item_filled"), "item_id").join(texts, "doc_key")
     aligned = lambda p, k: F.struct(
         F.get("item_filled", p["item_at"] + k).alias("asked"), F.get("doc_filled", p["doc_at"] + k).alias("held")
     )
-    pairs = F.flatten(F.transform("places", lambda p: F.array(*[aligned(p, k) for k in range(WINDOW_WORDS)])))
-    values = F.array_distinct(F.filter(pairs, lambda v: F.startswith(v["asked"], F.lit("<"))))
+    pairs = lambda places: F.flatten(F.transform(places, lambda p: F.array(*[aligned(p, k) for k in range(WINDOW_WORDS)])))
+    values = lambda places: F.array_distinct(F.filter(pairs(places), lambda v: F.startswith(v["asked"], F.lit("<"))))
     compared = (
         matched.withColumn("doc_filled", filled_template(text))
-        .select(*result, values.alias("values"))
+        .select(*result, F.explode(F.transform("runs", lambda r: F.struct(r["covered"].alias("covered"), values(r["places"]).alias("values")))).alias("run"))
+        .select(*result, "run.*")
         .where(F.size("values") == F.size(F.array_distinct("values.asked")))
-        .select(*result, F.exists("values", lambda v: v["asked"] != v["held"]).alias("changed_values"))
-        .distinct()
+        .select(*result, "covered", F.exists("values", lambda v: v["asked"] != v["held"]).alias("changed_values"))
+        .groupBy(*result)
+        .agg(F.max("covered").alias("covered"), F.min("changed_values").alias("changed_values"))
     )
     return without.union(compared)
 

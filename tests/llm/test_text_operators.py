@@ -112,6 +112,17 @@ def test_reworded_question_needs_consistent_values(spark):
     assert {r.doc_id: r.changed_values for r in found.collect()} == {0: False, 1: True}
 
 
+def test_question_is_found_behind_others_of_its_kind(spark):
+    # Made-up exercises: the same sentence with other values comes first.
+    item = "In the shop Ann buys 5 pens and then Ann gives 5 pens to her brother."
+    other = item.replace("Ann", "Tom", 1).replace("5", "3", 1)
+    partial = "In the shop Tom buys 3 pens and then goes home."
+    texts = [f"{other} {item}", f"{partial} {item}", f"{partial} {prose(1, 300)} {item}", f"{partial} {item.replace('5', '7')}", other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.changed_values for r in found.collect()} == {0: False, 1: False, 2: False, 3: True}
+
+
 def test_licence_text_matches_in_any_spelling(spark):
     texts = ["Copyright 2020 Someone\nlicenced under the MIT licence!", "I like the MIT License."]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
