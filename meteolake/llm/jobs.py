@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import decontaminate, language, licenses, mixing, passages, quality, scoring, simhash, warc
+from meteolake.llm import decontaminate, language, licenses, mixing, passages, personal, quality, scoring, simhash, warc
 from meteolake.llm.common import scratch_folder
 from meteolake.sources.tables import read_table
 
@@ -72,3 +72,16 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, places and their digest."""
+    found = personal.with_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    settled = F.filter("personal", lambda s: s["kind"].isin(*personal.SETTLED))
+    counts = [
+        F.size(F.filter("personal", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal.SETTLED
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal.places(settled), 256).alias("base_sha256"), personal.places(F.col("personal")).alias("spans")
+    )
