@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import decontaminate, language, licenses, mixing, passages, personal, quality, scoring, simhash, warc
+from meteolake.llm import collocations, decontaminate, language, licenses, mixing, passages, personal, quality, scoring, simhash, warc
 from meteolake.llm.common import scratch_folder
 from meteolake.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(personal.places(settled), 256).alias("base_sha256"), personal.places(F.col("personal")).alias("spans")
     )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
