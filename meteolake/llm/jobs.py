@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import collocations, decontaminate, language, licenses, mixing, passages, personal, quality, scoring, simhash, warc
+from meteolake.llm import (
+    collocations, decontaminate, hard_negatives, language, licenses, mixing, passages, personal, quality, scoring, simhash, warc,
+)
 from meteolake.llm.common import scratch_folder
 from meteolake.sources.tables import read_table
 
@@ -90,3 +92,17 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after some labels were changed.
+
+    Every seventh vector gets the next label, so that close vectors of another
+    label exist. Components are rounded to 1/256, which makes scores exact.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rounded = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 256)))
+    rows = vectors.select("vec_id", label.alias("label"), rounded.alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
