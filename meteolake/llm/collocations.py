@@ -29,7 +29,7 @@ MAX_WORDS = 4
 CONTAINED_PERCENT = 80
 TOP = 2000
 
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 22
 # Bytes hashed at once; longer words are hashed on their own.
 CHUNK = 1 << 20
 # The candidates' hashes are sent to the second pass as a bitmap of this many
@@ -126,19 +126,22 @@ def _propose(batches: Iterator[pa.RecordBatch], min_count: int, total_bytes: int
 
 def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Occurrences by shard of the phrases in ``bitmap``, and of all words under an empty phrase."""
+    names = ["lang", "phrase", "count"]
     for languages, texts, seeds in _shards(batches, shard_bytes):
         data, (start, end, row), phrases = _phrases(texts, seeds)
-        names = np.array(languages, dtype=object)
-        found = [(name, "", int(n)) for name, n in zip(*np.unique(names[row].astype(str), return_counts=True))] if len(row) else []
+        words = np.bincount(row, minlength=len(texts))
+        yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array([""] * len(texts)), pa.array(words)], names=names)
+        lower = data.tobytes().lower()
         for n, (places, hashes) in enumerate(phrases, 1):
             bit = hashes % _U(FILTER_BITS)
             hit = (bitmap[bit >> _U(6)] >> (bit & _U(63))) & _U(1) == 1
             _, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
             at = places[hit][first]
-            for language, a, b, count in zip(names[row[at]], start[at].tolist(), end[at + n - 1].tolist(), counts.tolist()):
-                found.append((language, b" ".join(data[a:b].tobytes().lower().split()).decode("utf-8", "replace"), count))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["lang", "phrase", "count"])
+            found = [lower[a:b] for a, b in zip(start[at].tolist(), end[at + n - 1].tolist())]
+            if n > 1:
+                found = [b" ".join(phrase.split()) for phrase in found]
+            of = pa.array(languages).take(pa.array(row[at]))
+            yield pa.RecordBatch.from_arrays([of, pa.array(found, pa.binary()).cast(pa.string()), pa.array(counts)], names=names)
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
