@@ -5,7 +5,7 @@ All take (spark, folder) and return the operator's full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import (
@@ -79,13 +79,14 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, places and their digest."""
     found = personal.with_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
-    settled = F.filter("personal", lambda s: s["kind"].isin(*personal.SETTLED))
-    counts = [
-        F.size(F.filter("personal", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal.SETTLED
-    ]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("personal", lambda span: span["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id", *counts, F.sha2(personal.places(settled), 256).alias("base_sha256"), personal.places(F.col("personal")).alias("spans")
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal.SETTLED],
+        F.sha2(personal.places(of(*personal.SETTLED)), 256).alias("base_sha256"),
+        personal.places(F.col("personal")).alias("spans"),
     )
 
 

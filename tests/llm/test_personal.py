@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
 
-from meteolake.llm import personal
+from meteolake.llm import jobs, personal
 
 # The four settled kinds, each as one plain pattern.
 PLAIN = {
@@ -58,3 +59,12 @@ def test_odd_rows_keep_their_places(spark):
     assert tuple(found[3].found[0]) == ("email", 2, 13, 1.0)
     assert long[found[4].found[0].start :] == "a@b.cd"
     assert personal.with_personal_data(docs.limit(0)).count() == 0
+
+
+def test_job_counts_kinds_and_digests_places(spark, tmp_path):
+    texts = {1: "a@b.cd and 1.2.3.4, +49 30 1234567; GB82 WEST 1234 5698 7654 32", 2: "none", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, *others = map(tuple, jobs.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect())
+    base = "email:0:6,ip:11:18,phone:20:34"
+    assert first == (1, 1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base + ",iban:36:63")
+    assert others == [(i, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "") for i in (2, 3)]
