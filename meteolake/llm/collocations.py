@@ -5,19 +5,22 @@ for Mining Association Rules in Large Databases", 1995): the corpus is cut into
 shards that fit in a task's memory. A phrase with ``MIN_COUNT`` occurrences
 overall reaches its proportional share of them in one shard at least, so each
 shard is mined completely at that lower support, what the shards propose is
-gathered, and a second pass counts the candidates exactly.
+gathered, and a last pass counts the candidates exactly. Pairs of words are
+mined first, since longer phrases can only consist of frequent pairs.
 
-Shards identify phrases by 64-bit hashes; the second pass counts them by text.
+Shards identify phrases by 64-bit hashes; the last pass counts them by text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ TOP = 2000
 SHARD_BYTES = 1 << 22
 # Bytes hashed at once; longer words are hashed on their own.
 CHUNK = 1 << 20
-# The candidates' hashes are sent to the second pass as a bitmap of this many
+# The candidates' hashes are sent to the later passes as a bitmap of this many
 # bits, whatever their number. Phrases that share a bit are counted too, then dropped.
 FILTER_BITS = 1 << 26
 
@@ -114,16 +117,50 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
                 yield languages, texts.slice(own[0], len(own)), np.array([seed_of[x] for x in languages], dtype=_U)
 
 
-def _propose(batches: Iterator[pa.RecordBatch], min_count: int, total_bytes: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Phrases that reach their shard's share of ``min_count``, with their counts there."""
+def _held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % _U(FILTER_BITS)
+    return (bitmap[bit >> _U(6)] >> (bit & _U(63))) & _U(1) == 1
+
+
+def _propose(
+    batches: Iterator[pa.RecordBatch], pairs: np.ndarray | None, min_count: int, total_bytes: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Phrases that reach their shard's share of ``min_count``, with their counts there.
+
+    Without ``pairs``, words and pairs of words; with the bitmap of frequent
+    pairs, the longer phrases that consist of them. No others can be frequent.
+    """
     for _, texts, seeds in _shards(batches, shard_bytes):
         share = min_count * pc.sum(pc.binary_length(texts)).as_py() // max(total_bytes, 1)
-        for _, phrases in _phrases(texts, seeds)[2]:
+        frequent = None
+        for n, (places, phrases) in enumerate(_phrases(texts, seeds)[2], 1):
+            if pairs is not None and n == 2:
+                frequent = np.zeros(places.max(initial=0) + MAX_WORDS, dtype=bool)
+                frequent[places] = _held(pairs, phrases)
+            if (n > 2) != (pairs is not None):
+                continue
+            if pairs is not None:
+                phrases = phrases[np.all([frequent[places + i] for i in range(n - 1)], axis=0)]
             found, counts = np.unique(phrases, return_counts=True)
             good = counts >= share
             yield pa.RecordBatch.from_arrays([pa.array(found[good].view(np.int64)), pa.array(counts[good])], names=["phrase", "count"])
 
 
+def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Phrases whose counts add up to ``least``, from rows sorted by phrase."""
+    held = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    for batch in chain(batches, [None]):
+        phrase, counts = held
+        if batch is not None:
+            phrase, counts = (np.r_[a, b.to_numpy()] for a, b in zip(held, batch.columns))
+        first = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]]) if len(phrase) else np.empty(0, dtype=np.int64)
+        phrase, counts = phrase[first], np.add.reduceat(counts, first) if len(first) else counts
+        # The last phrase may go on in the next batch.
+        done = len(phrase) if batch is None else max(len(phrase) - 1, 0)
+        held = phrase[done:], counts[done:]
+        yield pa.RecordBatch.from_arrays([pa.array(phrase[:done][counts[:done] >= least])], names=["phrase"])
+
+
 def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Occurrences by shard of the phrases in ``bitmap``, and of all words under an empty phrase."""
     names = ["lang", "phrase", "count"]
@@ -133,8 +170,7 @@ def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, shard_bytes: i
         yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array([""] * len(texts)), pa.array(words)], names=names)
         lower = data.tobytes().lower()
         for n, (places, hashes) in enumerate(phrases, 1):
-            bit = hashes % _U(FILTER_BITS)
-            hit = (bitmap[bit >> _U(6)] >> (bit & _U(63))) & _U(1) == 1
+            hit = _held(bitmap, hashes)
             _, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
             at = places[hit][first]
             found = [lower[a:b] for a, b in zip(start[at].tolist(), end[at + n - 1].tolist())]
@@ -167,10 +203,19 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, shard_bytes:
     total, longest = texts.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.max(size), F.lit(0))).first()
     # Once no shard's share exceeds one, shards leave nothing out and their counts add up.
     adds_up = min_count * (shard_bytes + longest) < 2 * total
-    proposed = texts.mapInArrow(lambda batches: _propose(batches, min_count, total, shard_bytes), "phrase long, count long")
-    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(
-        proposed.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= (min_count if adds_up else 1))
-    ))
+    least = min_count if adds_up else 1
+
+    def frequent(pairs: Broadcast | None) -> np.ndarray:
+        proposed = texts.mapInArrow(
+            lambda batches: _propose(batches, pairs and pairs.value, min_count, total, shard_bytes), "phrase long, count long"
+        )
+        # Shards have added up their own counts, so rows go straight to their phrase's task.
+        sorted_rows = proposed.repartition("phrase").sortWithinPartitions("phrase")
+        return _bitmap(sorted_rows.mapInArrow(lambda batches: _merge(batches, least), "phrase long"))
+
+    context = documents.sparkSession.sparkContext
+    short = frequent(None)
+    bitmap = context.broadcast(short | frequent(context.broadcast(short)))
     counted = texts.mapInArrow(lambda batches: _count(batches, bitmap.value, shard_bytes), "lang string, phrase string, count long")
     return (
         counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
