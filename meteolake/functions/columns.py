@@ -24,7 +24,9 @@ def nan_to_null(c: str | Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     micros = F.unix_micros(col_(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    # Whole days first: a quotient of doubles could round up to the next date.
+    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    return F.date_from_unix_date(F.round(midnight / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def zone_date(ts: str | Column, zone: str) -> Column:

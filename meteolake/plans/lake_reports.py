@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.operators import (
-    formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
+    curation, formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
 )
 from meteolake.plans.daily_job import run_acquisition
 from meteolake.session import use_utc, work_folder
@@ -207,3 +207,26 @@ def run_site_readings_summary(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_site_monthly_peak(spark: SparkSession, lake: str) -> DataFrame:
     return sites.site_monthly_peak(_obs(spark, lake))
+
+
+def _curated(spark: SparkSession, lake: str) -> DataFrame:
+    return curation.curate_readings(_obs(spark, lake), tables.places(spark, lake))
+
+
+def run_curate_readings(spark: SparkSession, lake: str) -> DataFrame:
+    """Writes the clean table and its quarantine; returns the former."""
+    folder = work_folder(spark, "curated")
+    curation.write_curated(_obs(spark, lake), tables.places(spark, lake), f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clean")
+
+
+def run_hot_spells(spark: SparkSession, lake: str) -> DataFrame:
+    return curation.hot_spells(_curated(spark, lake), tables.places(spark, lake))
+
+
+def run_reading_gaps(spark: SparkSession, lake: str) -> DataFrame:
+    return curation.reading_gaps(_curated(spark, lake))
+
+
+def run_monthly_anomalies(spark: SparkSession, lake: str) -> DataFrame:
+    return curation.monthly_anomalies(_curated(spark, lake))
