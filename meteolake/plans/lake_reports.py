@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteolake.operators import (
     curation, formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
 )
+from meteolake.operators.lake_answers import answer_from_lake
 from meteolake.plans.daily_job import run_acquisition
 from meteolake.session import use_utc, work_folder
 from meteolake.sources import tables
@@ -230,3 +231,7 @@ def run_reading_gaps(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_monthly_anomalies(spark: SparkSession, lake: str) -> DataFrame:
     return curation.monthly_anomalies(_curated(spark, lake))
+
+
+def run_answer_from_lake(spark: SparkSession, lake: str) -> DataFrame:
+    return answer_from_lake(tables.lookup_requests(use_utc(spark), lake), _obs(spark, lake))
