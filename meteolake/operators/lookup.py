@@ -111,7 +111,11 @@ def _string_field(v: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the whole text is one JSON object, with nothing after it."""
+    """Whether the whole text is one JSON object, with nothing after it.
+
+    An object that repeats a key counts as unreadable, since nothing says which
+    of the values is meant.
+    """
     alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     first = F.variant_get(alone, "$[0]", "variant")
     return F.coalesce(

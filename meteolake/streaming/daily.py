@@ -229,6 +229,24 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond, "left_anti")
 
 
+def _complete(runs: DataFrame) -> DataFrame:
+    """All runs but the newest."""
+    return runs.where(F.col("run") < runs.agg(F.max("run")).scalar())
+
+
+def _closing_days(distinct: DataFrame, before: DataFrame, after: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Summaries of the days whose end the watermark passes between two sets of runs."""
+    def watermark(runs: DataFrame):
+        return runs.agg(F.unix_micros(F.max("run_max")) - F.lit(lateness_seconds * 1_000_000)).scalar()
+
+    day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
+    earlier = watermark(before)
+    return (
+        distinct.where(day_end <= watermark(after)).where(earlier.isNull() | (day_end > earlier))
+        .select(*READING_COLUMNS, "day").groupBy("day").agg(*summary_measures())
+    )
+
+
 def daily_runs_batch(batch: DataFrame, batch_id: int, out_root: str, lateness_seconds: int = 86_400) -> None:
     """Process one micro-batch of the daily runs (see :func:`start_daily_runs`).
 
@@ -273,23 +291,13 @@ def daily_runs_batch(batch: DataFrame, batch_id: int, out_root: str, lateness_se
         fresh = _null_safe_anti(kept, known, READING_COLUMNS).withColumn("day", utc_date("date_time"))
         fresh.write.mode("overwrite").parquet(f"{root}/distinct/batch_id={batch_id}")
 
-        # Days whose end the watermark passes in this batch: after the
-        # earlier batches' runs it stood at ``closed_before``.
-        closed_until = all_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
-        closed_before = earlier_runs.agg(F.unix_micros(F.max("run_max")) - late_micros).scalar()
-        emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
-        day_end = (F.unix_date("day").cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
-        closing = (
-            _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1)
-            .where(day_end <= closed_until)
-            .where(closed_before.isNull() | (day_end > closed_before))
-            .select(*READING_COLUMNS, "day")
-        )
-        (
-            closing.groupBy("day").agg(*summary_measures())
-            .join(emitted, "day", "left_anti")
-            .write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
+        # The newest landing day may go on in the next batch, so it closes no days yet.
+        closing = _closing_days(
+            _state(spark, f"{root}/distinct", _DISTINCT_SCHEMA, batch_id + 1),
+            _complete(earlier_runs), _complete(all_runs), lateness_seconds,
         )
+        emitted = _state(spark, f"{root}/days", _DAYS_SCHEMA, batch_id).select("day")
+        closing.join(emitted, "day", "left_anti").write.mode("overwrite").parquet(f"{root}/days/batch_id={batch_id}")
         batch_runs.write.mode("overwrite").parquet(f"{root}/runs/batch_id={batch_id}")
     finally:
         rows.unpersist()
@@ -299,17 +307,19 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
                      lateness_seconds: int = 86_400) -> StreamingQuery:
     """Incremental daily runs over a stream of observations.
 
-    A micro-batch may hold several landing days, but whole ones: a day that
-    spans two batches can be closed before its later rows arrive. Every row is
-    tested against the watermark of its own run (the greatest reading time of
-    earlier runs minus the lateness), using a small state table of per-run
-    maxima. Outputs under ``out_root``, each partitioned by batch id and
-    overwritten when a batch is replayed:
+    Micro-batches may cut the stream anywhere, within a landing day too, as
+    long as rows come in the order of their landing days. Every row is tested
+    against the watermark of its own run (the greatest reading time of earlier
+    runs minus the lateness), using a small state table of per-run maxima.
+    Outputs under ``out_root``, each partitioned by batch id and overwritten
+    when a batch is replayed:
 
     * ``late``: late rows with their run's watermark;
     * ``distinct``: each distinct kept reading once, at its first arrival;
     * ``days``: each day's summary over its kept distinct readings, written
-      once, in the batch whose runs move the watermark past the day's end.
+      once, when a complete run has moved the watermark past the day's end. A
+      run is complete when a later landing day has begun;
+      :func:`read_daily_runs` adds the days that the newest run closes.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         daily_runs_batch(batch, batch_id, out_root, lateness_seconds)
@@ -320,12 +330,16 @@ def start_daily_runs(source: DataFrame, out_root: str, checkpoint: str,
     )
 
 
-def read_daily_runs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The outputs of :func:`start_daily_runs`, without their batch ids."""
+def read_daily_runs(spark: SparkSession, out_root: str, lateness_seconds: int = 86_400) -> dict[str, DataFrame]:
+    """The outputs of :func:`start_daily_runs`, as if the newest run were complete."""
     root = out_root.rstrip("/")
+    runs = spark.read.schema(_RUNS_SCHEMA).parquet(f"{root}/runs")
+    distinct = spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{root}/distinct")
+    written = spark.read.schema(_DAYS_SCHEMA).parquet(f"{root}/days").drop("batch_id")
+    closing = _closing_days(distinct, _complete(runs), runs, lateness_seconds)
     return {
-        "days": spark.read.schema(_DAYS_SCHEMA).parquet(f"{root}/days").drop("batch_id"),
-        "distinct": spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{root}/distinct").drop("batch_id", "day"),
+        "days": written.unionByName(closing),
+        "distinct": distinct.drop("batch_id", "day"),
         "late": spark.read.schema(_LATE_SCHEMA).parquet(f"{root}/late").drop("batch_id"),
     }
 

@@ -103,3 +103,29 @@ def test_restating_makes_closed_days_equal_the_full_summary(spark, observations,
     assert_same_rows(after, [r for r in rows_of_spark(daily_summary(renamed)) if r[0] and closed(r[0])])
     restated = {r[0] for r in rows_of_spark(days)}
     assert restated and all(before[r[0]] == r for r in after if r[0] not in restated)
+
+
+@pytest.mark.parametrize("parts", [2, 9])
+def test_landing_days_may_be_cut_between_batches(spark, observations, tmp_path, parts):
+    order = observations.orderBy("landed_at", "city", "temp").toPandas()
+    for i in range(parts):
+        part = order.iloc[len(order) * i // parts : len(order) * (i + 1) // parts]
+        daily.daily_runs_batch(spark.createDataFrame(part, observations.schema), i, str(tmp_path))
+    found = daily.read_daily_runs(spark, str(tmp_path))
+    assert_same_rows(rows_of_spark(found["days"]), rows_of_spark(daily.incremental_daily_summary(observations)))
+    assert_same_rows(rows_of_spark(found["distinct"].drop("landed_at")), rows_of_spark(daily.kept_distinct_readings(observations).drop("landed_at")))
+    assert_same_rows(rows_of_spark(found["late"]), rows_of_spark(daily.late_rows(observations)))
+
+
+def test_a_day_closed_by_half_a_landing_day_waits_for_the_rest(spark, observations, tmp_path):
+    def row(time, temp, landed):
+        return (time, temp, temp, temp, 1.0, 1.0, "A", "city", landed)
+
+    day = lambda d, h=0: dt.datetime(2024, 5, d, h)
+    first = [row(day(1, 5), 1.0, day(1, 6)), row(day(4), 2.0, day(4, 1))]
+    # Both landed on the fourth; the second half still belongs to the first of May.
+    second = [row(day(1, 9), 9.0, day(4, 2))]
+    for i, rows in enumerate((first, second)):
+        daily.daily_runs_batch(spark.createDataFrame(rows, observations.schema), i, str(tmp_path))
+    days = rows_of_spark(daily.read_daily_runs(spark, str(tmp_path))["days"])
+    assert [(r[0].day, r[1]) for r in days] == [(1, 5.0)]

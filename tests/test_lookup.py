@@ -222,3 +222,10 @@ def test_numbers_keep_all_digits_in_plain_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     texts = [r[0] for r in df.select(plain_number("x")).collect()]
     assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
+
+
+def test_body_that_repeats_a_key_is_unreadable(spark):
+    # Made-up replies.
+    bodies = ['{"dt": 1, "name": "A"}', '{"dt": 1, "dt": 2, "name": "A"}', '{"dt": 1} {}', "[1]"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(lookup.is_json_object(F.col("body"))).collect()] == [True, False, False, False]
