@@ -21,7 +21,11 @@ PATCH_PIXELS, AUDIO_TOKENS_PER_SECOND, TOKENS_PER_PAGE = 14, 25, 600
 
 # Strings that some chat template treats as control tokens. A backslash after
 # their first character breaks them; backslashes of the text are doubled.
-CONTROL = r"([<\[])(?=\||/?s>|/?INST\]|</?SYS>>)"
+# The start of one at a text's end is broken too, as the next part may complete it.
+CONTROL = (
+    r"([<\[])(?=\||/?s>|/?INST\]|</?SYS>>"
+    r"|(?:/?(?:s|I(?:N(?:ST?)?)?)?|</?(?:S(?:YS?>?)?)?)\z)"
+)
 
 
 def escape(text: Column) -> Column:

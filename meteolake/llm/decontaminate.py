@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from meteolake.llm.common import let, stored
 
 WINDOW_WORDS = 5
+# Shorter items say too little to be looked for inside longer texts.
+MIN_WORDS = 3
 MIN_COVERED = 0.8
 
 UNITS = (
@@ -56,11 +58,16 @@ def filled_template(text: Column) -> Column:
     return _words(F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9][0-9.,]*>)", "d"))
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows of WINDOW_WORDS words; a shorter text has one."""
+def _windows(words: Column, lengths: tuple[int, ...] = (WINDOW_WORDS,)) -> Column:
+    """Start and hash of all windows of the given numbers of words; a shorter text has one of each."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = lambda h: F.sequence(F.lit(0), F.greatest(F.size(h) - WINDOW_WORDS, F.lit(0)))
-    return let(hashes, lambda h: F.transform(starts(h), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW_WORDS)])))
+
+    def of(h: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(h) - length, F.lit(0)))
+        window = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(length)])
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), window(i).alias("window")))
+
+    return let(hashes, lambda h: F.concat(*[of(h, length) for length in lengths]))
 
 
 def _key() -> Column:
@@ -84,6 +91,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_covered: float =
     one match has the benchmark's values.
 
     ``benchmark`` has item_id and text; of repeated item_ids one text counts.
+    Items of one or two words match documents that hold nothing else.
     Texts without words match nothing, and rows with equal doc_id and text
     give one result. All joins are equi-joins that Spark turns into broadcasts
     only where one side is small.
@@ -96,10 +104,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_covered: float =
         "benchmark-items",
     )
     item_windows = stored(
-        items.select("item_id", F.size("words").alias("item_words"), F.posexplode(_windows(F.col("words"))).alias("item_at", "window")),
+        items.select("item_id", F.size("words").alias("item_words"), F.inline(_windows(F.col("words"))).alias("item_at", "window")),
         "benchmark-windows",
     )
-    windows = documents.select("doc_id", _key().alias("doc_key"), F.posexplode(_windows(template(text))).alias("doc_at", "window"))
+    # Items of three or four words are single windows, shorter than the others.
+    short = items.select(F.size("words").alias("size")).where(F.col("size").between(MIN_WORDS, WINDOW_WORDS - 1)).distinct().collect()
+    lengths = (WINDOW_WORDS, *sorted(row["size"] for row in short))
+    windows = documents.select("doc_id", _key().alias("doc_key"), F.inline(_windows(template(text), lengths)).alias("doc_at", "window"))
     pair = ["doc_id", "doc_key", "item_id", "item_words"]
     # Sections of a document overlap by half, so that one of them holds all of a match.
     length = 2 * F.greatest("item_words", F.lit(WINDOW_WORDS))

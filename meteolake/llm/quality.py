@@ -17,6 +17,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
 # Frequent function words of English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "a", "in", "is", "that", "it", "was", "for", "on", "are", "with", "as", "be", "at",
     "this", "by", "from", "or", "an", "not", "have",
@@ -34,6 +35,7 @@ class Rule:
 
     ``part`` and ``whole`` name measures of :func:`measure`. The one unit of
     grace below keeps a short text from failing for lack of a single word.
+    A rule with ``languages`` holds for texts of these only.
     """
 
     name: str
@@ -41,13 +43,14 @@ class Rule:
     whole: str
     low: float
     high: float
+    languages: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols_per_word", "n_symbols", "n_words", 0.0, 0.1),
     Rule("capitals_per_character", "n_capitals", "word_chars", 0.0, 0.4),
-    Rule("stop_words_per_word", "n_stop_words", "n_words", 0.01, 0.9),
+    Rule("stop_words_per_word", "n_stop_words", "n_words", 0.01, 0.9, STOP_WORD_LANGUAGES),
     Rule("duplicate_lines_per_line", "n_dup_lines", "n_lines", 0.0, 0.5),
 )
 
@@ -99,6 +102,7 @@ def measure(text: Column) -> Column:
             "n_lines": F.size(n_lines),
             "n_dup_lines": F.size(n_lines) - F.size(F.array_distinct(n_lines)),
             "n_repeat_words": repeated_words(w),
+            "n_latin": F.regexp_count(text, F.lit(r"\p{IsLatin}")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))),
         }
@@ -107,14 +111,22 @@ def measure(text: Column) -> Column:
     return let(words(text), lambda w: let(lines, lambda n: of(w, n)))
 
 
-def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """Measures, ``base_failed``, ``kept`` and ``failed_rules`` as one struct."""
+def judge(text: Column, language: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Measures, ``base_failed``, ``kept`` and ``failed_rules`` as one struct.
+
+    Rules for some languages also hold where ``language`` is NULL, if the text
+    is mostly in Latin letters.
+    """
+    def holds(rule: Rule, m: Column) -> Column:
+        if rule.languages is None:
+            return F.lit(True)
+        return F.coalesce(language.isin(*rule.languages), 2 * m["n_latin"] > m["word_chars"])
 
     def verdict(m: Column) -> Column:
         base_failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
         failed = F.array_compact(
             F.array(*[
-                F.when((m[r.part] < r.low * m[r.whole] - 1) | (m[r.part] > r.high * m[r.whole]), F.lit(r.name))
+                F.when(holds(r, m) & ((m[r.part] < r.low * m[r.whole] - 1) | (m[r.part] > r.high * m[r.whole])), F.lit(r.name))
                 for r in rules
             ])
         )
@@ -129,6 +141,10 @@ def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return let(measure(text), verdict)
 
 
+def _language(documents: DataFrame) -> Column:
+    return documents["lang"].cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+
+
 def score_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document with its measures and verdict.
 
@@ -138,11 +154,13 @@ def score_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Data
     repeated five-word windows; ``kept`` also needs every rule of ``rules``.
 
     A NULL or blank text has no words and fails; repeated rows are judged
-    each; other columns of ``documents`` are not read.
+    each; very long ones are judged whole. Stop words are only expected in
+    languages that have a list, by ``lang`` if ``documents`` has it. Other
+    columns are not read, and an empty table gives no rows.
     """
-    return documents.select("doc_id", judge(F.col("text"), rules).alias("judged")).select("doc_id", "judged.*")
+    return documents.select("doc_id", judge(F.col("text"), _language(documents), rules).alias("judged")).select("doc_id", "judged.*")
 
 
 def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``documents`` that pass, with their columns unchanged."""
-    return documents.where(judge(documents["text"], rules)["kept"])
+    return documents.where(judge(documents["text"], _language(documents), rules)["kept"])

@@ -166,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, shard_bytes: int =
         .sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url")
     )
     written = stored(sharded.mapInArrow(write_shard, _MANIFEST), "archives-written")
-    written.repartition("name").mapInArrow(rename, _MANIFEST).write.parquet(f"{folder.rstrip('/')}/_manifest")
+    written.repartition(len(bounds) + 1, "name").mapInArrow(rename, _MANIFEST).write.parquet(f"{folder.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{folder.rstrip('/')}/_manifest")
 
 
@@ -224,4 +224,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     manifest = spark.read.parquet(f"{folder.rstrip('/')}/_manifest").select("name")
-    return with_python_workers(manifest.repartition("name")).mapInArrow(read, _RECORDS)
+    # One task per archive: without a number, Spark would merge the few names into one task.
+    return with_python_workers(manifest.repartition(max(manifest.count(), 1))).mapInArrow(read, _RECORDS)

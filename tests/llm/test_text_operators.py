@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake.llm import chat, decontaminate, language, licenses, mixing, passages, quality, scoring, simhash, warc
 
@@ -181,3 +182,44 @@ def test_languages_are_told_apart_in_unseen_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.identify(docs.where("doc_id >= 40"), language.train(docs.where("doc_id < 40"))).collect()
     assert all(r.lang_pred == ("xx" if r.doc_id % 2 else "yy") and 0 <= r.score <= 1 for r in found)
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, "http://e.example/", "x" * 900 + str(i)) for i in range(40)], "page_id long, url string, html string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="archives-"), "out")
+    manifest = warc.write_archives(pages, folder, "2020-01-01T00:00:00Z", shard_bytes=2000, file_bytes=300)
+    records = warc.read_archives(spark, folder)
+    assert manifest.count() >= 20 and records.count() == 40
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert warc.write_archives(pages.limit(0), folder + "-empty", "2020-01-01T00:00:00Z").count() == 0
+
+
+def test_control_string_split_over_parts_stays_text(spark):
+    # Made-up parts that join to control strings.
+    for whole in ("a<|end|>", "</s>", "[/INST]x", "[INST]", "<<SYS>>", "<</SYS>>", "b\\<\\|"):
+        cuts = [[whole[:i], whole[i:j], whole[j:]] for i in range(len(whole)) for j in range(i, len(whole))]
+        rows = [(n, 0, "user", [{"type": "text", "text": t} for t in parts]) for n, parts in enumerate(cuts)]
+        chats = chat.format_chats(spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{chat.PART_TYPE}>"))
+        for row in chats.select("formatted", chat.read_turns(F.col("formatted")).alias("turns")).collect():
+            assert [t.text for t in row.turns] == [whole]
+            body = row.formatted.removeprefix("<|start|>user<|message|>").removesuffix("<|end|>")
+            assert not any(c in body for c in ("<|", "s>" if "</s>" in body else "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
+
+
+def test_stop_words_are_expected_only_where_there_is_a_list(spark):
+    letters = np.random.RandomState(1)
+    russian = " ".join("".join(letters.choice(list("абвгдежзиклмнопрст"), 6)) for _ in range(300))
+    polish = prose(3, 40)
+    docs = spark.createDataFrame([(1, russian, None), (2, russian, "ru"), (3, polish, "pl"), (4, polish, "en"), (5, polish, None)], "doc_id long, text string, lang string")
+    failed = {r.doc_id: r.failed_rules for r in quality.score_quality(docs).collect()}
+    assert failed[1] == failed[2] == failed[3] == []
+    longer = docs.withColumn("text", F.when(F.col("doc_id") < 4, F.col("text")).otherwise(F.lit(prose(4, 400))))
+    failed = {r.doc_id: r.failed_rules for r in quality.score_quality(longer).collect()}
+    assert failed[4] == failed[5] == ["stop_words_per_word"]
+
+
+def test_short_question_is_found_inside_a_document(spark):
+    items = spark.createDataFrame([(1, "Define photosynthesis briefly."), (2, "Why?")], "item_id long, text string")
+    texts = [prose(5, 30) + ". Define photosynthesis briefly. " + prose(6, 30), prose(7, 50) + " why " + prose(8, 9), "Why"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(0, 1), (2, 2)}
