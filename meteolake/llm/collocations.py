@@ -200,14 +200,17 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, shard_bytes:
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts = with_python_workers(texts)
     size = F.octet_length("text").cast("long")
-    total, longest = texts.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.max(size), F.lit(0))).first()
-    # Once no shard's share exceeds one, shards leave nothing out and their counts add up.
-    adds_up = min_count * (shard_bytes + longest) < 2 * total
+    partitions = texts.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("bytes"), F.max(size).alias("longest"))
+    largest_shard = F.max(F.least("bytes", F.col("longest") + shard_bytes))
+    total, largest = (x or 0 for x in partitions.agg(F.sum("bytes"), largest_shard).first())
+    # If no shard's share exceeds one, shards report everything and their counts add up.
+    adds_up = min_count * largest < 2 * total
     least = min_count if adds_up else 1
+    support = 0 if adds_up else min_count
 
     def frequent(pairs: Broadcast | None) -> np.ndarray:
         proposed = texts.mapInArrow(
-            lambda batches: _propose(batches, pairs and pairs.value, min_count, total, shard_bytes), "phrase long, count long"
+            lambda batches: _propose(batches, pairs and pairs.value, support, total, shard_bytes), "phrase long, count long"
         )
         # Shards have added up their own counts, so rows go straight to their phrase's task.
         sorted_rows = proposed.repartition("phrase").sortWithinPartitions("phrase")
