@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored
+from meteolake.llm.common import stored, unused_name
 
 BLOCK_CHARS = 65_536
 FRAME_SLOTS = 1_000
@@ -113,10 +113,14 @@ def mix_sources(
     in_part = Window.partitionBy("source", "mix_part").orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id")
     within = F.sum(chars).over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - chars
     ordered = rows.withColumn("mix_offset", within)
-    joined = ordered.join(placed, F.expr("source <=> mix_source AND mix_part = of_part"))
-    offset = F.col("mix_before") + F.col("mix_offset")
+    # Names that no column of the documents has.
+    source, of_part, start, slots_of = (unused_name(ordered, c) for c in placed.columns)
+    joined = ordered.join(
+        placed.toDF(source, of_part, start, slots_of), F.col("source").eqNullSafe(F.col(source)) & (F.col("mix_part") == F.col(of_part))
+    )
+    offset = F.col(start) + F.col("mix_offset")
     block = F.floor(offset / block_chars)
-    per_frame = F.size("mix_slots")
-    slot = F.floor(block / per_frame) * size + F.get("mix_slots", (block % per_frame).cast("int"))
+    per_frame = F.size(slots_of)
+    slot = F.floor(block / per_frame) * size + F.get(slots_of, (block % per_frame).cast("int"))
     names = [F.col(f"`{c}`") for c in documents.columns]
     return joined.select(*names, slot.cast("long").alias("mix_slot"), "mix_part", "mix_offset")

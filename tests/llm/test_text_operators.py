@@ -223,3 +223,11 @@ def test_short_question_is_found_inside_a_document(spark):
     texts = [prose(5, 30) + ". Define photosynthesis briefly. " + prose(6, 30), prose(7, 50) + " why " + prose(8, 9), "Why"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(0, 1), (2, 2)}
+
+
+def test_mix_keeps_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20), "ab"[i % 2]) for i in range(6)], "doc_id long, text string, source string")
+    clashing = docs.withColumns({c: F.lit(7) for c in ("mix_source", "of_part", "mix_before", "mix_slots", "mix_chars")})
+    plain, mixed = (mixing.mix_sources(d).orderBy("doc_id").collect() for d in (docs, clashing))
+    assert [(r.mix_slot, r.mix_part, r.mix_offset) for r in mixed] == [(r.mix_slot, r.mix_part, r.mix_offset) for r in plain]
+    assert {r.mix_source for r in mixed} == {7}
