@@ -145,12 +145,38 @@ def test_chat_survives_control_strings_and_lists_attachments(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "i.png", 4)]
 
 
-def test_schedule_stays_within_one_block_of_target():
-    counts = mixing.frame_counts({"a": 0.61, "b": 0.3, None: 0.09}, 100)
-    slots = mixing.frame_schedule(counts)
-    for source, own in slots.items():
-        taken = np.isin(np.arange(100), own).cumsum()
-        assert np.abs(taken - counts[source] / 100 * np.arange(1, 101)).max() < 1
+@pytest.mark.parametrize("weights", [[1 / (i + 1) for i in range(20)], [0.9, 0.0999, 0.0001], [3, 1, 1e-5, 1e-5], [1]])
+def test_schedule_stays_within_one_block_of_exact_targets(weights):
+    slots = 100_000
+    phase = mixing.plan_phases(weights, [int(slots * w) + 1 for w in np.array(weights) / sum(weights) * 1.01])[0]
+    long = mixing.Phase(0, slots, phase.weights, phase.done)
+    rows = np.array([row for frame in long.frames(500) for row in long.schedule(*frame)])
+    assert (rows[:, 2] == np.arange(slots)).all()
+    for source, weight in enumerate(weights):
+        own = rows[:, 0] == source
+        assert (rows[own, 1] == np.arange(own.sum())).all()
+        assert np.abs(own.cumsum() - weight / sum(weights) * np.arange(1, slots + 1)).max() < 1
+
+
+def test_every_block_has_one_slot_after_sources_run_out():
+    blocks = [50, 3, 1, 700]
+    phases = mixing.plan_phases([0.5, 0.3, 0.1, 0.1], blocks)
+    rows = [row for p in phases for frame in p.frames(20) for row in p.schedule(*frame)]
+    assert len({slot for *_, slot in rows}) == len(rows) <= sum(blocks) + len(blocks) ** 2
+    assert {(s, k) for s, n in enumerate(blocks) for k in range(n)} <= {(s, k) for s, k, _ in rows}
+    assert len({(s, k) for s, k, _ in rows if k < blocks[s]}) == sum(blocks)
+
+
+def test_mix_gives_each_block_of_a_source_its_slot(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 90), "aab"[i % 3]) for i in range(3000)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"a": 0.75, "b": 0.25}, block_chars=500).orderBy("mix_slot", "mix_part", "mix_offset").toPandas()
+    assert sorted(mixed.doc_id) == list(range(3000))
+    assert (mixed.groupby("mix_slot").source.nunique() == 1).all()
+    chars = mixed.text.str.len().where(mixed.source == "a", 0).cumsum()
+    before_end = mixed.index < mixed.index[mixed.source == "b"].max() // 2
+    assert (chars - 0.75 * mixed.text.str.len().cumsum())[before_end].abs().max() < 1000
+    with pytest.raises(ValueError, match="without a target weight"):
+        mixing.mix_sources(docs, {"a": 1})
 
 
 def test_archives_are_whole_and_the_same_on_every_run(spark):
