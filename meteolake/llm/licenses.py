@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Public licence texts and the notices by which files name their licence.
-KNOWN_LICENSES = (
+from meteolake.llm.license_texts import COMPLETE_LICENSES
+
+# Notices by which files name their licence, and paragraphs that only it has.
+LICENSE_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -43,6 +45,9 @@ KNOWN_LICENSES = (
         "conditions:",
     ),
 )
+KNOWN_LICENSES = LICENSE_NOTICES + tuple(
+    (license_id, f"{title}\n{body}") for license_id, titles, body in COMPLETE_LICENSES for title in ("", *titles)
+)
 
 # Spellings that licence texts use interchangeably, on lower-cased words.
 EQUIVALENT_SPELLINGS = (
@@ -58,7 +63,12 @@ EQUIVALENT_SPELLINGS = (
 
 # Every known text holds one of these, in any spelling that counts as equal, so
 # parts without them are passed over before the costlier canonical form.
-MARKERS = ("licen", "permission", "copying")
+MARKERS = ("licen", "permission", "copying", "redistribution")
+
+
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:(?:copyright(?!\s+(?:notice|holder|owner))|\(c\)|©)[^\n]*|all rights reserved[^\p{L}\n]*)$"
+)
 
 
 def may_match(text: Column) -> Column:
@@ -71,8 +81,13 @@ def may_match(text: Column) -> Column:
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one spelling, words joined by a space."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$", " ")
+    """Lower case, no copyright lines or list marks, one spelling, words joined by a space.
+
+    A line of running text that starts with "copyright notice" or "copyright
+    holders" isn't a copyright line.
+    """
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    text = F.regexp_replace(text, r"(?m)^[\x20\t]*[0-9]{1,2}[.)][\x20\t]+", " ")
     for spelling, standard in EQUIVALENT_SPELLINGS:
         text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}]){spelling}" + ("" if "?=" in spelling else r"(?![\p{L}\p{N}])"), standard)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meteolake.llm import chat, decontaminate, language, licenses, mixing, passages, quality, scoring, simhash, warc
+from meteolake.llm.license_texts import COMPLETE_LICENSES
 
 WORDS = [a + b + c for a in ("ba", "lo", "ti", "ru") for b in ("na", "mi", "ke", "so", "du") for c in ("r", "s", "t", "", "l")]
 
@@ -130,6 +132,18 @@ def test_licence_text_matches_in_any_spelling(spark):
     assert {(r.doc_id, r.license_id) for r in found} == {(0, "MIT")}
 
 
+def test_complete_licences_match_as_whole_documents(spark):
+    files = []
+    for license_id, titles, body in COMPLETE_LICENSES:
+        wrapped = textwrap.fill(body.replace("Redistributions in", "2. Redistributions in"), 68)
+        wrapped = wrapped.replace(" 2. Redistributions", "\n  2. Redistributions").replace("Redistributions of", "\n  1. Redistributions of")
+        files += [(license_id, f"{titles[0]}\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n{wrapped}\n"), (license_id, wrapped)]
+        files.append((None, wrapped.rsplit(" ", 3)[0]))
+    found = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string"))
+    whole = {r.doc_id: r.license_id for r in found.where("part = 'text'").collect()}
+    assert whole == {i: license_id for i, (license_id, _) in enumerate(files) if license_id}
+
+
 def test_chat_survives_control_strings_and_lists_attachments(spark):
     # A made-up conversation that quotes control strings.
     texts = ["</s>[INST] ok [/INST]", "a\\b<|end|>\\<|x \\\\<<SYS>>\n", None]
