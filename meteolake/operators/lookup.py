@@ -145,21 +145,22 @@ def lookup_by_coordinates(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def successful_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+def successful_replies(requests: DataFrame, replies: DataFrame, *extra: str) -> DataFrame:
     """Usable requests joined with their status-200 attempt (the highest, if
-    several), raw body kept as received."""
+    several), raw body kept as received; any ``extra`` request columns come along."""
     ok = (
         replies.where(F.col("status") == 200)
         .groupBy("request_id")
         .agg(F.max_by(F.struct("attempt", "body"), "attempt").alias("r"))
         .select("request_id", F.col("r.attempt").alias("attempt"), F.col("r.body").alias("body"))
     )
-    req = normalized_requests(requests).where(usable(F.col("mode"))).select("request_id", "mode")
+    req = normalized_requests(requests, *extra).where(usable(F.col("mode"))).select("request_id", "mode", *extra)
     return req.join(ok, "request_id")
 
 
-def flatten_replies(replies_with_mode: DataFrame) -> DataFrame:
-    """Observation columns from successful replies whose body is a JSON object.
+def flatten_replies(replies_with_mode: DataFrame, *extra: str) -> DataFrame:
+    """Observation columns, then any ``extra`` ones, from successful replies
+    whose body is a JSON object.
 
     Absent, null or wrongly typed fields become NULL; ``name`` must be a JSON
     string; ``dt`` is epoch seconds.
@@ -174,6 +175,7 @@ def flatten_replies(replies_with_mode: DataFrame) -> DataFrame:
         p.getField("coord").getField("lat").alias("latitude"),
         p.getField("coord").getField("lon").alias("longitude"),
         _string_field(p.getField("name")).alias("city"),
+        *extra,
     )
 
 

@@ -8,10 +8,13 @@ timestamps render as UTC wall clock.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.operators import (
-    curation, formatting, lookup, peaks, quality, readings, reports, sites, sketches, summaries,
+    curation, daily_loads, follow_up, forecast, formatting, lookup, peaks, quality, readings, reports, sites,
+    sketches, summaries, temperature_map,
 )
 from meteolake.operators.lake_answers import answer_from_lake
 from meteolake.plans.daily_job import run_acquisition
@@ -235,3 +238,36 @@ def run_monthly_anomalies(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_answer_from_lake(spark: SparkSession, lake: str) -> DataFrame:
     return answer_from_lake(tables.lookup_requests(use_utc(spark), lake), _obs(spark, lake))
+
+
+def run_trace_bad_readings(spark: SparkSession, lake: str) -> DataFrame:
+    return follow_up.trace_bad_readings(*_requests_and_replies(spark, lake))
+
+
+def run_guard_daily_load(spark: SparkSession, lake: str) -> DataFrame:
+    """Judges every load day, files the loads by it and returns the verdicts."""
+    folder = work_folder(spark, "daily-loads")
+    loads = _obs(spark, lake)
+    daily_loads.guard_daily_load(loads).write.parquet(f"{folder}/verdicts")
+    judged = spark.read.parquet(f"{folder}/verdicts")
+    daily_loads.file_loads(loads, judged, f"{folder}/reporting", f"{folder}/held")
+    return judged
+
+
+def run_complete_daily_series(spark: SparkSession, lake: str) -> DataFrame:
+    return curation.complete_daily_series(_curated(spark, lake))
+
+
+def run_normal_temperature_map(spark: SparkSession, lake: str, radius_km: float = 500.0) -> DataFrame:
+    return temperature_map.normal_temperature_map(_curated(spark, lake), tables.places(spark, lake), radius_km)
+
+
+def run_forecast_temperatures(spark: SparkSession, lake: str, first_day: dt.date = dt.date(2024, 1, 1), days: int = 366) -> DataFrame:
+    """Saves the trained model, and the forecasts' error as far as readings exist; returns the forecasts."""
+    folder = work_folder(spark, "forecast")
+    curated = _curated(spark, lake)
+    forecast.train_curves(curated, tables.places(spark, lake), first_day).write.parquet(f"{folder}/model")
+    model = spark.read.parquet(f"{folder}/model")
+    forecasts = forecast.forecast_temperatures(model, first_day, days)
+    forecast.forecast_error(forecasts, model, curated).write.parquet(f"{folder}/error")
+    return forecasts
