@@ -151,3 +151,24 @@ def test_warehouse_is_the_same_after_every_load(spark, expected, folder):
 def test_last_microsecond_belongs_to_its_day(spark):
     times = spark.sql("SELECT timestamp'2327-12-30 23:59:59.999999' AS t UNION ALL SELECT timestamp'1900-01-01 00:00:00'")
     assert [str(r[0]) for r in times.select(utc_date("t")).collect()] == ["2327-12-30", "1900-01-01"]
+
+
+def test_readings_of_a_busy_name_are_shared_by_several_tasks(spark):
+    readings = spark.range(2000).select(
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 60).alias("timestamp"),
+        *[F.lit(4.5).cast("float").alias(c) for c in ("temp", "temp_max", "temp_min", "latitude", "longitude")],
+        F.when(F.col("id") % 10 == 0, "Bb").otherwise("Aa").alias("city"), F.lit("city").alias("mode"),
+        F.timestamp_seconds(F.lit(1_800_000_000)).alias("landed_at"),
+    )
+    places = spark.createDataFrame([(1, "Aa", 4.0, 4.0, "UTC")], "place_id long, city string, latitude double, longitude double, tz string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = curation.assign_places(readings, places).where("place.place_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(n for _, n in tasks) == 1800
+    assert max(n for _, n in tasks) < 1200
