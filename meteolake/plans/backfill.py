@@ -28,6 +28,9 @@ from meteolake.session import use_utc
 # Sends requests and returns the reply log, or finds their replies in a recorded one.
 LookUp = Callable[[DataFrame], DataFrame]
 
+# Tasks that may share the readings of one day and lookup mode.
+WRITERS_PER_DAY = 8
+
 _RUNS_SCHEMA = "run string, finished_at long, first_day date, last_day date"
 
 
@@ -54,8 +57,14 @@ def backfill_lookups(requests: DataFrame, look_up: LookUp, root: str, first_day:
     replies = spark.read.parquet(f"{root}/raw_replies/run={run}")
     unreadable_replies(asked, replies).write.parquet(f"{root}/unreadable_replies/run={run}")
     landed = acquire_observations(asked, replies).join(asked.select("request_id", day.alias("run_day")), "request_id")
+    # Days in a row go to one task, so the files grow with the days rather than
+    # with days times tasks. A number of tasks keeps Spark from joining them
+    # into a few, as opening files takes longer than filling them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod("request_id", F.lit(WRITERS_PER_DAY))
     (
-        landed.write.partitionBy("mode", "run_day")
+        landed.repartitionByRange(tasks, "run_day", "mode", share)
+        .write.partitionBy("mode", "run_day")
         .option("timestampFormat", LANDING_TIMESTAMP_FORMAT).option("timeZone", "UTC")
         .json(f"{root}/landing/run={run}")
     )

@@ -103,3 +103,26 @@ def test_archive_gives_a_row_per_element(spark, tmp_path):
     counts = {r.file_name.split("/")[-1]: (r.row_count, r.good_rows) for r in spark.read.parquet(f"{tmp_path}/counts").where(F.col("file_name").startswith("archive")).collect()}
     assert counts == {"good.json": (1, 1), "odd.json": (5, 2), "empty.json": (0, 0), "two.json": (0, 0)}
     scan.unpersist()
+
+
+def test_backfill_writes_few_files_per_day(spark, tmp_path):
+    days = 40
+    requests = spark.range(days * 20).select(
+        F.col("id").alias("request_id"), F.lit("city").alias("mode"), F.lit("Aa").alias("city"),
+        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % days * 86_400).alias("requested_at"),
+    )
+    # The replies are made up for the test.
+    body = json.dumps({"dt": 1_700_000_000, "name": "Aa", "main": {"temp": 4.5}})
+    replies = requests.select(
+        "request_id", F.lit(1).alias("attempt"), F.lit(200).alias("status"), F.lit(body).alias("body"),
+        F.lit(None).cast("string").alias("error"), F.col("requested_at").alias("received_at"),
+    )
+    # As with much data, where Spark has no small partitions to join.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        backfill.backfill_lookups(requests, backfill.recorded(replies), str(tmp_path), DAY(2023, 1, 1), DAY(2024, 12, 31))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert backfill.read_backfilled(spark, str(tmp_path)).count() == days * 20
+    assert len(list((tmp_path / "landing").rglob("*.json"))) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
