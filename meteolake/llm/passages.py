@@ -139,6 +139,8 @@ def _signatures_of_documents(batches: Iterator[pa.RecordBatch], search: int) ->
     passage that a large share of all documents holds thus sends one row per
     batch to its key, not one per document. Links pass through the same
     exchange under keys of their own; a signature has its own row as ``other``.
+    Signatures come in order of their rows: the exchange compresses numbers that
+    repeat from one to the next.
     """
     for batch in batches:
         keys, rows, places = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
@@ -151,6 +153,7 @@ def _signatures_of_documents(batches: Iterator[pa.RecordBatch], search: int) ->
         order = np.lexsort((row, key))
         key, row, place = key[order], row[order], place[order]
         first, links = _link(key, row, place)
+        first = first[np.argsort(row[first], kind="stable")]
         yield _batch([key[first], row[first], row[first], place[first]], _ROWS)
         if links:
             yield _batch([links[0] * 31 + links[2], *links], _ROWS)

@@ -8,6 +8,7 @@ import tempfile
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,13 @@ def test_passage_of_many_documents_stays_in_one(spark):
     assert len(left) == 300 and sum(shared in t for t in left) == 1
 
 
+def test_signatures_are_sent_text_by_text():
+    texts = pa.RecordBatch.from_pydict({"row": [7, 3, 5], "text": [prose(i, 200) for i in (1, 2, 3)]})
+    (sent,) = passages._signatures_of_documents(iter([texts]), 0)
+    rows = sent["row"].to_pylist()
+    assert set(rows) == {3, 5, 7} and rows == sorted(rows)
+
+
 def test_passage_with_a_word_put_in_is_found_from_either_text():
     shared = prose(5, 50).split()
     plain = " ".join([prose(6, 100), *shared, prose(7, 60)])
