@@ -7,7 +7,9 @@ for Large Language Model Memorization Evaluation", 2023). Documents that share
 a long passage share windows under most hash functions. Where the windows of two
 functions overlap far enough to hold a passage, their min-hashes together sign
 it; an equi-join on these signatures finds texts that agree under two functions
-in one place, and comparing the words around it then settles each pair.
+in one place, and comparing the words around it then settles each pair. Texts
+with one signature are compared with the first of them; where that one is not
+like all others, these are compared with each other as well.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ SPAN = PASSAGE_WORDS - SHINGLE_WORDS + 1
 # Passages around a window's centre reach no further than this to either side.
 REACH = SPAN - 1
 COMPARED_AT_ONCE = 1 << 14
+# Texts with one signature that a task compares with each other, or with as many others.
+GROUP_TEXTS = 2000
+# Words that one of two similar passages may have more than the other.
+EXTRA_WORDS = 2
 
 # Each hash function is paired with the next.
 _FIRST = np.arange(HASH_FUNCTIONS)
@@ -112,6 +118,7 @@ def signatures(shingles: np.ndarray, search: int = 0) -> tuple[np.ndarray, np.nd
 
 
 _ROWS = ["key", "row", "other", "place"]
+_FOUND = ["row", "other", "first_word", "n_words", "first_char", "n_chars"]
 
 
 def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -194,9 +201,12 @@ def similar_passages(text: str, other: str, shifts: list[int]) -> list[tuple[int
     characters of each.
     """
     a, b = shingle_hashes(text), shingle_hashes(other)
+    return _passages(text, *_matches(a, b, shifts))
+
+
+def _matches(a: np.ndarray, b: np.ndarray, shifts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether ``b`` has each shingle of ``a`` at one of the ``shifts``, and at which."""
     n = len(a)
-    if n < SPAN:
-        return []
     same, shift_at = np.zeros(n, dtype=bool), np.zeros(n, dtype=np.int64)
     for shift in shifts:
         low, high = max(0, shift), min(n, len(b) + shift)
@@ -204,6 +214,14 @@ def similar_passages(text: str, other: str, shifts: list[int]) -> list[tuple[int
             new = (a[low:high] == b[low - shift : high - shift]) & ~same[low:high]
             shift_at[low:high][new] = shift
             same[low:high] |= new
+    return same, shift_at
+
+
+def _passages(text: str, same: np.ndarray, shift_at: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The similar passages of ``text``, from the shingles that match."""
+    n = len(same)
+    if n < SPAN:
+        return []
     shared = np.convolve(same, np.ones(SPAN, dtype=np.int64), "valid")
     starts = np.flatnonzero(_similar(shared, shared))
     # The other passage ends where the shifts at both edges put it: a word more
@@ -231,17 +249,133 @@ def similar_passages(text: str, other: str, shifts: list[int]) -> list[tuple[int
     return found
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["row", "other", "first_word", "n_words", "first_char", "n_chars"]
+def _verify(batches: Iterator[pa.RecordBatch], search: int) -> Iterator[pa.RecordBatch]:
+    """The passages that each pair of texts shares, and signatures that led to none.
+
+    Such a signature has a row of its own, with no words and itself as ``first_word``.
+    """
     for batch in batches:
-        rows = [
-            (row, other, *passage)
-            for row, other, shifts, text, other_text in zip(*(batch.column(i) for i in range(5)))
-            for row, other in [(row.as_py(), other.as_py())]
-            for passage in similar_passages(text.as_py(), other_text.as_py(), shifts.as_py())
-        ]
+        rows = []
+        for row, other, shifts, text, other_text in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            a, b = shingle_hashes(text), shingle_hashes(other_text)
+            same, shift_at = _matches(a, b, shifts)
+            found = _passages(text, same, shift_at)
+            rows += [(row, other, *passage) for passage in found]
+            for first, n_words, _, _ in found:
+                same[first : first + n_words - SHINGLE_WORDS + 1] = False
+            if same.any():
+                keys, places = signatures(a, search)
+                keys = keys[same[places]]
+                rows += [(row, other, key, 0, 0, 0) for key in keys[np.isin(keys, signatures(b, search)[0])].tolist()]
         if rows:
-            yield _batch(list(zip(*rows)), names)
+            yield _batch(list(zip(*rows)), _FOUND)
+
+
+def _signed_places(batches: Iterator[pa.RecordBatch], search: int) -> Iterator[pa.RecordBatch]:
+    """All signatures of each text and their places."""
+    for batch in batches:
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            key, place = signatures(shingle_hashes(text.as_py()), search)
+            yield _batch([key, np.full(len(key), row), place], ["key", "row", "place"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that passages around each place can hold, two bytes each; zero is beyond the text."""
+    for batch in batches:
+        keys, rows, places, around = [], [], [], []
+        for row, text, signed in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            shingles = np.pad((shingle_hashes(text) % np.uint64(65_534)).astype(np.uint16) + np.uint16(1), REACH)
+            for entry in signed:
+                keys.append(entry["key"])
+                rows.append(row)
+                places.append(entry["place"])
+                around.append(shingles[entry["place"] : entry["place"] + 2 * REACH + 1].tobytes())
+        columns = [pa.array(c, pa.int64()) for c in (keys, rows, places)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(around, pa.binary())], names=["key", "row", "place", "around"])
+
+
+def _alike(one: np.ndarray, others: np.ndarray, extra: int) -> np.ndarray:
+    """Which ``others``, one a column, hold a passage like one of ``one`` around the same shingle.
+
+    On one side of that shingle ``one`` may have ``extra`` words more, from some word on.
+    """
+    same = others == one[:, None]
+    found = np.zeros(others.shape[1], dtype=bool)
+    if not extra:
+        near = np.flatnonzero(same.view(np.uint8).sum(axis=0, dtype=np.uint8) >= SIMILARITY * SPAN)
+        found[near] = _similar(_most_shared(same[:, near]), SPAN)
+        return found
+    moved = np.zeros(others.shape, dtype=bool)
+    low, high = max(0, -extra), len(one) - max(0, extra)
+    moved[low:high] = others[low:high] == one[low + extra : high + extra, None]
+    near = np.flatnonzero(moved.any(axis=0))
+    for side, length in ((slice(REACH, None), SPAN + extra), (slice(REACH), SPAN - extra)):
+        held = same[:, near]
+        held[side] |= moved[side, near]
+        found[near] |= _similar(_most_shared(held), length) & moved[side, near].any(axis=0)
+    return found
+
+
+def _most_shared(same: np.ndarray) -> np.ndarray:
+    """The most matching shingles that one passage of each text has."""
+    total = np.zeros((len(same) + 1, same.shape[1]), dtype=np.uint8)
+    np.cumsum(same, axis=0, dtype=np.uint8, out=total[1:])
+    return (total[SPAN:] - total[:-SPAN]).max(axis=0, initial=0).astype(np.int64)
+
+
+def _runs(around: np.ndarray, start: int) -> np.ndarray:
+    """One number for the nine shingles from ``start`` on, for each text."""
+    return (around[start : start + 9] * _ODD[:9, None]).sum(axis=0)
+
+
+def _may_be_alike(around: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of each text; two texts are unlike if the first's left and the second's right ones all differ.
+
+    Similar passages differ in one place at most, apart from their ends. They
+    share the nine shingles before or after the common one or, if that place is
+    next to it, those from the sixteenth on, moved by the extra words.
+    """
+    before, after = _runs(around, REACH - 9), _runs(around, REACH + 1)
+    pairs = [(before, before), (after, after)]
+    for start in (REACH - 24, REACH + 16):
+        pairs += [(_runs(around, start), _runs(around, start + e)) for e in range(-EXTRA_WORDS, EXTRA_WORDS + 1)]
+    return pairs
+
+
+def link_alike(row: np.ndarray, place: np.ndarray, around: np.ndarray) -> list[tuple[int, int, int]]:
+    """Links between texts with one signature, in order of their rows.
+
+    ``around`` has the shingles around the signature's place, a column for each
+    text. Each two texts are compared, unless links join them already. A link
+    has the later row, the earlier one and the distance between matching shingles.
+    """
+    group, links = np.arange(len(row)), []
+    # Places beyond a text are like nothing.
+    # Places beyond a text are like nothing.
+    ones = np.where(around == 0, np.uint16(65_535), around)
+    runs = _may_be_alike(around)
+    for i in range(len(row) - 1):
+        left = group[i + 1 :] != group[i]
+        if not left.any():
+            continue
+        left = i + 1 + np.flatnonzero(left & np.logical_or.reduce([b[i + 1 :] == a[i] for a, b in runs]))
+        for extra in sorted(range(-EXTRA_WORDS, EXTRA_WORDS + 1), key=abs):
+            if not len(left):
+                break
+            alike = left[_alike(ones[:, i], around[:, left], extra)]
+            links += [(row[j], row[i], place[j] - place[i] - e) for j in alike.tolist() for e in {0, extra}]
+            if len(alike):
+                group[np.isin(group, group[alike])] = group[i]
+                left = left[group[left] != group[i]]
+    return links
+
+
+def _links_of_group(group: pa.Table) -> pa.Table:
+    group = group.sort_by("row")
+    around = np.frombuffer(b"".join(group["around"].to_pylist()), dtype=np.uint16).reshape(len(group), -1).T
+    links = link_alike(group["row"].to_numpy(), group["place"].to_numpy(), np.ascontiguousarray(around))
+    columns = list(zip(*links)) or [[], [], []]
+    return pa.Table.from_batches([_batch(columns, ["row", "other", "shift"])])
 
 
 def _texts(documents: DataFrame, row_column: str) -> DataFrame:
@@ -260,13 +394,64 @@ def _linked_texts(texts: DataFrame, search: int) -> DataFrame:
     return stored(links.groupBy("row", "other").agg(F.collect_set("shift").alias("shifts")), "passage-pairs")
 
 
-def _shared_passages(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The passages that the texts of each pair share, found by comparing them."""
+def _compared(texts: DataFrame, pairs: DataFrame, search: int) -> DataFrame:
+    """What :func:`_verify` finds in the texts of each pair."""
     others = texts.select(F.col("row").alias("other"), F.col("text").alias("other_text"))
     compared = pairs.join(texts, "row").join(others, "other").select("row", "other", "shifts", "text", "other_text")
-    return compared.mapInArrow(
-        _verify, "row long, other long, first_word long, n_words long, first_char long, n_chars long"
+    return stored(compared.mapInArrow(lambda batches: _verify(batches, search), ", ".join(f"{c} long" for c in _FOUND)), "compared")
+
+
+def _links_within(texts: DataFrame, keys: DataFrame, search: int) -> DataFrame:
+    """Pairs of similar texts with one of these signatures, as :func:`_linked_texts` has them.
+
+    Texts with the same words around a signature are linked to the first of
+    them, which alone is compared with the others. A common signature has its
+    texts compared in blocks, by as many tasks as there are pairs of blocks.
+    """
+    signed = texts.mapInArrow(lambda batches: _signed_places(batches, search), "key long, row long, place long")
+    signed = signed.join(keys, "key", "left_semi").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("signed"))
+    entries = stored(
+        texts.join(stored(signed, "signed-places"), "row").select("row", "text", "signed")
+        .mapInArrow(_surroundings, "key long, row long, place long, around binary")
+        .withColumn("words", F.xxhash64("around")),
+        "surroundings",
+    )
+    first = stored(
+        entries.groupBy("key", "words").agg(F.min(F.struct("row", "place", "around")).alias("first")).select("key", "words", "first.*"),
+        "different-surroundings",
+    )
+    originals = first.select("key", "words", F.col("row").alias("other"), F.col("place").alias("other_place"))
+    copies = entries.join(originals, ["key", "words"]).where("row > other").selectExpr("row", "other", "place - other_place AS shift")
+    blocks = first.groupBy("key").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("row"), "blocks")
+    alike = (
+        first.join(blocks, "key").withColumn("block", block)
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .groupBy("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
+        .applyInArrow(_links_of_group, "row long, other long, shift long")
     )
+    return stored(copies.union(alike).groupBy("row", "other").agg(F.collect_set("shift").alias("shifts")), "alike-pairs")
+
+
+def _search(texts: DataFrame, search: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts that share signatures, their pairs, and the passages that these share."""
+    pairs = _linked_texts(texts, search)
+    linked = pairs.select("row").union(pairs.select("other")).distinct()
+    texts = stored(texts.join(linked, "row", "left_semi"), "linked-texts")
+    compared = _compared(texts, pairs, search)
+    passages = compared.where("n_words > 0")
+    unsettled = stored(compared.where("n_words = 0").select(F.col("first_word").alias("key")).distinct(), "unsettled-signatures")
+    if not unsettled.isEmpty():
+        pair, before = ["row", "other"], pairs.withColumnRenamed("shifts", "before")
+        more = (
+            _links_within(texts, unsettled, search).join(before, pair, "left")
+            .withColumn("before", F.coalesce("before", F.array().cast("array<bigint>")))
+            .where(F.size(F.array_except("shifts", "before")) > 0)
+            .select(*pair, F.array_union("before", "shifts").alias("shifts"))
+        )
+        more = stored(more, "compared-again")
+        passages = passages.join(more, pair, "left_anti").union(_compared(texts, more, search).where("n_words > 0"))
+    return texts, pairs, passages
 
 
 def repeated_passages(documents: DataFrame, row_column: str, search: int = 0) -> DataFrame:
@@ -276,13 +461,11 @@ def repeated_passages(documents: DataFrame, row_column: str, search: int = 0) ->
     n_words, first_char, n_chars (positions in ``row``'s text, from 0).
     ``other`` is always less than ``row``. NULL and short texts have no passages.
 
-    Copies are linked to one holder of each signature rather than to each
-    other, so links grow with the number of documents. A text that is merely
-    similar can hold the link of a true copy; another ``search``, with other
-    hash functions, then links them elsewhere.
+    Texts that are like each other around a signature are joined by links, if
+    not always directly: copies are linked to one of them rather than to each
+    other, so links grow with the number of documents.
     """
-    texts = _texts(documents, row_column)
-    return _shared_passages(texts, _linked_texts(texts, search))
+    return _search(_texts(documents, row_column), search)[2]
 
 
 def list_repeats(documents: DataFrame) -> DataFrame:
@@ -318,10 +501,8 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     texts, edits = _texts(keyed, row), []
     spans = F.sort_array(F.collect_set(F.struct("first_char", (F.col("first_char") + F.col("n_chars")).alias("end_char"))))
     for search in count():
-        pairs = _linked_texts(texts, search)
-        linked = pairs.select("row").union(pairs.select("other")).distinct()
-        texts = stored(texts.join(linked, "row", "left_semi"), "linked-texts")
-        cuts = stored(_shared_passages(texts, pairs).groupBy("row").agg(spans.alias("cuts")), "passage-cuts")
+        texts, pairs, found = _search(texts, search)
+        cuts = stored(found.groupBy("row").agg(spans.alias("cuts")), "passage-cuts")
         if cuts.isEmpty():
             break
         edits.append(stored(_without(texts.join(cuts, "row")), "edited-texts").withColumn("search", F.lit(search)))

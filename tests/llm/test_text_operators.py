@@ -100,6 +100,31 @@ def test_passage_of_many_documents_stays_in_one(spark):
     assert len(left) == 300 and sum(shared in t for t in left) == 1
 
 
+def test_unlike_text_with_the_same_signatures_hides_no_repeat(spark):
+    shared = prose(10, 50).split()
+    # Earlier texts hold parts of the passage, too short to count, and lead its signatures.
+    parts = [" ".join([prose(100 + i, 60), *shared[i % 16 : i % 16 + 35], prose(300 + i, 60)]) for i in range(64)]
+    new_word = [*shared[:30], "new", *shared[30:]]
+    whole = [" ".join([prose(500 + i, 60), *words, prose(600 + i, 60)]) for i, words in enumerate((shared, shared, new_word))]
+    docs = spark.createDataFrame(list(enumerate(parts + whole)), "doc_id long, text string")
+    found = passages.repeated_passages(docs, "doc_id").collect()
+    assert {r.row for r in found} == {65, 66} and {r.other for r in found} <= {64, 65}
+
+
+def test_texts_with_one_signature_are_all_compared():
+    def around(*changes):
+        shingles = np.arange(1, 2 * passages.REACH + 2, dtype=np.uint16)
+        for start, end, value in changes:
+            shingles[start:end] = np.arange(value, value + end - start)
+        return shingles
+
+    beside = [around((0, 30, 1000 * i), (60, 91, 1000 * i + 500)) for i in range(1, 4)]
+    left, right = around((0, 40, 5000)), around((0, 40, 6000), (60, 65, 7000))
+    texts = np.stack([*beside, left, right], axis=1)
+    places = np.full(5, 100)
+    assert passages.link_alike(np.arange(5), places, texts) == [(4, 3, 0)]
+
+
 def test_signatures_are_sent_text_by_text():
     texts = pa.RecordBatch.from_pydict({"row": [7, 3, 5], "text": [prose(i, 200) for i in (1, 2, 3)]})
     (sent,) = passages._signatures_of_documents(iter([texts]), 0)
