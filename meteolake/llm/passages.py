@@ -370,12 +370,36 @@ def link_alike(row: np.ndarray, place: np.ndarray, around: np.ndarray) -> list[t
     return links
 
 
-def _links_of_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by("row")
-    around = np.frombuffer(b"".join(group["around"].to_pylist()), dtype=np.uint16).reshape(len(group), -1).T
-    links = link_alike(group["row"].to_numpy(), group["place"].to_numpy(), np.ascontiguousarray(around))
-    columns = list(zip(*links)) or [[], [], []]
-    return pa.Table.from_batches([_batch(columns, ["row", "other", "shift"])])
+def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between texts with one signature, from rows sorted by key, blocks and row.
+
+    The rows of the last blocks are kept, as they may go on in the next batch.
+    """
+    held: list[pa.RecordBatch] = []
+
+    def links(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, one, two, row, place = (table.column(i).to_numpy() for i in range(5))
+        around = np.frombuffer(b"".join(table.column(5).to_pylist()), dtype=np.uint16).reshape(len(key), -1)
+        new = (key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(key)]
+        found = [
+            link for a, b in zip(edges, edges[1:]) if b - a > 1
+            for link in link_alike(row[a:b], place[a:b], np.ascontiguousarray(around[a:b].T))
+        ]
+        if found:
+            yield _batch(list(zip(*found)), ["row", "other", "shift"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        blocks = np.stack([batch.column(i).to_numpy() for i in range(3)])
+        last = int(np.argmax((blocks == blocks[:, -1:]).all(axis=0)))
+        if last or (held and any(held[-1].column(i)[-1] != batch.column(i)[0] for i in range(3))):
+            yield from links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from links(pa.Table.from_batches(held))
 
 
 def _texts(documents: DataFrame, row_column: str) -> DataFrame:
@@ -409,7 +433,10 @@ def _links_within(texts: DataFrame, keys: DataFrame, search: int) -> DataFrame:
     texts compared in blocks, by as many tasks as there are pairs of blocks.
     """
     signed = texts.mapInArrow(lambda batches: _signed_places(batches, search), "key long, row long, place long")
-    signed = signed.join(keys, "key", "left_semi").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("signed"))
+    signed = stored(signed.join(keys, "key", "left_semi"), "signatures")
+    # Two texts alone have been compared already.
+    several = signed.groupBy("key").agg(F.count("*").alias("n")).where("n > 2")
+    signed = signed.join(several, "key", "left_semi").groupBy("row").agg(F.collect_list(F.struct("key", "place")).alias("signed"))
     entries = stored(
         texts.join(stored(signed, "signed-places"), "row").select("row", "text", "signed")
         .mapInArrow(_surroundings, "key long, row long, place long, around binary")
@@ -422,13 +449,14 @@ def _links_within(texts: DataFrame, keys: DataFrame, search: int) -> DataFrame:
     )
     originals = first.select("key", "words", F.col("row").alias("other"), F.col("place").alias("other_place"))
     copies = entries.join(originals, ["key", "words"]).where("row > other").selectExpr("row", "other", "place - other_place AS shift")
-    blocks = first.groupBy("key").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks"))
+    blocks = first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / GROUP_TEXTS).alias("blocks"))
     block = F.pmod(F.xxhash64("row"), "blocks")
     alike = (
         first.join(blocks, "key").withColumn("block", block)
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .groupBy("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
-        .applyInArrow(_links_of_group, "row long, other long, shift long")
+        .select("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "row", "place", "around")
+        .repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "row")
+        .mapInArrow(_links_of_blocks, "row long, other long, shift long")
     )
     return stored(copies.union(alike).groupBy("row", "other").agg(F.collect_set("shift").alias("shifts")), "alike-pairs")
 

@@ -125,6 +125,18 @@ def test_texts_with_one_signature_are_all_compared():
     assert passages.link_alike(np.arange(5), places, texts) == [(4, 3, 0)]
 
 
+def test_links_do_not_depend_on_how_rows_are_cut_into_batches():
+    shingles = np.arange(1, 2 * passages.REACH + 2, dtype=np.uint16).tobytes()
+    keys = [1, 1, 1, 2, 3, 3, 4, 4]
+    rows = pa.RecordBatch.from_pydict({
+        "key": keys, "one": [0] * 8, "two": [0, 0, 1, 0, 0, 0, 0, 0], "row": list(range(8)), "place": [50] * 8, "around": [shingles] * 8,
+    })
+    for size in (1, 2, 3, 8):
+        batches = (rows.slice(i, size) for i in range(0, 8, size))
+        links = [(r["row"], r["other"]) for b in passages._links_of_blocks(batches) for r in b.to_pylist()]
+        assert links == [(1, 0), (5, 4), (7, 6)]
+
+
 def test_signatures_are_sent_text_by_text():
     texts = pa.RecordBatch.from_pydict({"row": [7, 3, 5], "text": [prose(i, 200) for i in (1, 2, 3)]})
     (sent,) = passages._signatures_of_documents(iter([texts]), 0)
