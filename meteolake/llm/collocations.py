@@ -14,7 +14,6 @@ Shards identify phrases by 64-bit hashes; the last pass counts them by text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +128,11 @@ def _propose(
 
     Without ``pairs``, words and pairs of words; with the bitmap of frequent
     pairs, the longer phrases that consist of them. No others can be frequent.
+    A row packs those of one range of hashes, as Spark needs far more room for
+    a row than for a number. The ranges grow in number with the corpus.
     """
+    width = (1 << 64) // (total_bytes // (2 * shard_bytes) + 1) + 1
+    edges = np.array(range(width, 1 << 64, width), dtype=_U)
     for _, texts, seeds in _shards(batches, shard_bytes):
         share = min_count * pc.sum(pc.binary_length(texts)).as_py() // max(total_bytes, 1)
         frequent = None
@@ -143,22 +146,20 @@ def _propose(
                 phrases = phrases[np.all([frequent[places + i] for i in range(n - 1)], axis=0)]
             found, counts = np.unique(phrases, return_counts=True)
             good = counts >= share
-            yield pa.RecordBatch.from_arrays([pa.array(found[good].view(np.int64)), pa.array(counts[good])], names=["phrase", "count"])
+            found, counts = found[good], counts[good]
+            cuts = np.searchsorted(found, edges)
+            rows = [(i, f.tobytes(), c.tobytes()) for i, (f, c) in enumerate(zip(np.split(found, cuts), np.split(counts, cuts))) if len(f)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "phrases", "counts"])
 
 
-def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Phrases whose counts add up to ``least``, from rows sorted by phrase."""
-    held = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    for batch in chain(batches, [None]):
-        phrase, counts = held
-        if batch is not None:
-            phrase, counts = (np.r_[a, b.to_numpy()] for a, b in zip(held, batch.columns))
-        first = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]]) if len(phrase) else np.empty(0, dtype=np.int64)
-        phrase, counts = phrase[first], np.add.reduceat(counts, first) if len(first) else counts
-        # The last phrase may go on in the next batch.
-        done = len(phrase) if batch is None else max(len(phrase) - 1, 0)
-        held = phrase[done:], counts[done:]
-        yield pa.RecordBatch.from_arrays([pa.array(phrase[:done][counts[:done] >= least])], names=["phrase"])
+def _merge(proposed: pa.Table, least: int) -> pa.Table:
+    """Phrases whose counts add up to ``least``, from all rows of one range."""
+    phrases, counts = (np.frombuffer(b"".join(proposed[c].to_pylist()), dtype=np.int64) for c in ("phrases", "counts"))
+    order = np.argsort(phrases)
+    phrases = phrases[order]
+    first = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
+    return pa.table({"phrase": phrases[first][np.add.reduceat(counts[order], first) >= least]})
 
 
 def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -210,11 +211,9 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, shard_bytes:
 
     def frequent(pairs: Broadcast | None) -> np.ndarray:
         proposed = texts.mapInArrow(
-            lambda batches: _propose(batches, pairs and pairs.value, support, total, shard_bytes), "phrase long, count long"
+            lambda batches: _propose(batches, pairs and pairs.value, support, total, shard_bytes), "range long, phrases binary, counts binary"
         )
-        # Shards have added up their own counts, so rows go straight to their phrase's task.
-        sorted_rows = proposed.repartition("phrase").sortWithinPartitions("phrase")
-        return _bitmap(sorted_rows.mapInArrow(lambda batches: _merge(batches, least), "phrase long"))
+        return _bitmap(proposed.groupBy("range").applyInArrow(lambda rows: _merge(rows, least), "phrase long"))
 
     context = documents.sparkSession.sparkContext
     short = frequent(None)
