@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored, with_python_workers
+from meteolake.llm.common import PACKED_COUNTS, add_counts, pack_counts, stored, with_python_workers
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -128,11 +128,8 @@ def _propose(
 
     Without ``pairs``, words and pairs of words; with the bitmap of frequent
     pairs, the longer phrases that consist of them. No others can be frequent.
-    A row packs those of one range of hashes, as Spark needs far more room for
-    a row than for a number. The ranges grow in number with the corpus.
+    They travel packed, in parts that grow in number with the corpus.
     """
-    width = (1 << 64) // (total_bytes // (2 * shard_bytes) + 1) + 1
-    edges = np.array(range(width, 1 << 64, width), dtype=_U)
     for _, texts, seeds in _shards(batches, shard_bytes):
         share = min_count * pc.sum(pc.binary_length(texts)).as_py() // max(total_bytes, 1)
         frequent = None
@@ -146,20 +143,13 @@ def _propose(
                 phrases = phrases[np.all([frequent[places + i] for i in range(n - 1)], axis=0)]
             found, counts = np.unique(phrases, return_counts=True)
             good = counts >= share
-            found, counts = found[good], counts[good]
-            cuts = np.searchsorted(found, edges)
-            rows = [(i, f.tobytes(), c.tobytes()) for i, (f, c) in enumerate(zip(np.split(found, cuts), np.split(counts, cuts))) if len(f)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "phrases", "counts"])
+            yield from pack_counts(found[good], counts[good], found[good], total_bytes // (2 * shard_bytes) + 1)
 
 
 def _merge(proposed: pa.Table, least: int) -> pa.Table:
-    """Phrases whose counts add up to ``least``, from all rows of one range."""
-    phrases, counts = (np.frombuffer(b"".join(proposed[c].to_pylist()), dtype=np.int64) for c in ("phrases", "counts"))
-    order = np.argsort(phrases)
-    phrases = phrases[order]
-    first = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
-    return pa.table({"phrase": phrases[first][np.add.reduceat(counts[order], first) >= least]})
+    """Phrases whose counts add up to ``least``, from all rows of one part."""
+    phrases, counts = add_counts(proposed)
+    return pa.table({"phrase": phrases[counts >= least]})
 
 
 def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -211,9 +201,9 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT, shard_bytes:
 
     def frequent(pairs: Broadcast | None) -> np.ndarray:
         proposed = texts.mapInArrow(
-            lambda batches: _propose(batches, pairs and pairs.value, support, total, shard_bytes), "range long, phrases binary, counts binary"
+            lambda batches: _propose(batches, pairs and pairs.value, support, total, shard_bytes), PACKED_COUNTS
         )
-        return _bitmap(proposed.groupBy("range").applyInArrow(lambda rows: _merge(rows, least), "phrase long"))
+        return _bitmap(proposed.groupBy("part").applyInArrow(lambda rows: _merge(rows, least), "phrase long"))
 
     context = documents.sparkSession.sparkContext
     short = frequent(None)

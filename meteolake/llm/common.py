@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.session import share_package_path, work_folder
 
+PACKED_COUNTS = "part long, keys binary, counts binary"
+
 # Words are separated by the ASCII space and the control characters 9 to 13.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -36,6 +41,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """XXH64 of each word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=">u8").astype(np.uint64)
+
+
+def pack_counts(keys: np.ndarray, counts: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Keys and their counts as rows of ``PACKED_COUNTS``, one for each part of the hashes' range.
+
+    Spark needs far more room and time for a row than for a number. Entries
+    come in order of their hashes.
+    """
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    rows = [(int(part[a]), keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(edges, edges[1:]) if a < b]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "keys", "counts"])
+
+
+def add_counts(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of packed rows and the sums of their counts."""
+    keys, counts = (np.frombuffer(b"".join(packed[c].to_pylist()), dtype=np.int64) for c in ("keys", "counts"))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run, under the session's ``spark.checkpoint.dir``.
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored, unused_name, with_python_workers, with_row_key
+from meteolake.llm.common import PACKED_COUNTS, add_counts, pack_counts, stored, unused_name, with_python_workers, with_row_key, word_hashes
 
 CONTEXT_BYTES = (1, 2, 3, 4, 5, 6)
 ORDERS, LONGEST = len(CONTEXT_BYTES), max(CONTEXT_BYTES)
@@ -35,9 +35,10 @@ GATES, BUCKETS = ORDERS + 1, 33
 LEARNING_RATE, BATCH = 0.1, 1024
 PRICED_AT_ONCE = 4096
 HELD_KEYS = 1_500_000
+PART_BYTES = 1 << 22  # text whose counts are added up together
+PRICE_BITS = 22  # a task remembers up to 2 to this power of prices
 
 _ODD = np.array([xxhash.xxh64_intdigest(bytes([i])) | 1 for i in range(ORDERS + 1)], dtype=np.uint64)
-_END_TOKEN = xxhash.xxh64_intdigest(b"")
 # Marks a word's key, which is thus negative as a signed long; n-grams have 56 bits.
 _WORD = np.uint64(1 << 63)
 
@@ -49,12 +50,12 @@ def _bytes(text: str | None) -> bytes:
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A key for each word and for the end of each text; tokens per text."""
-    keys, ends = [], []
+    tokens, ends = [], []
     for text in texts:
-        keys += map(xxhash.xxh64_intdigest, text.split())
-        keys.append(_END_TOKEN)
-        ends.append(len(keys))
-    return np.array(keys, dtype=np.uint64) | _WORD, np.diff(ends, prepend=0)
+        tokens += text.split()
+        tokens.append(b"")
+        ends.append(len(tokens))
+    return word_hashes(tokens) | _WORD, np.diff(ends, prepend=0)
 
 
 def _grams(texts: list[bytes]) -> np.ndarray:
@@ -111,6 +112,39 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
 
 
+def _widened(halves: np.ndarray) -> np.ndarray:
+    """Finite numbers of half precision in single precision, much faster than by ``astype``."""
+    bits = halves.view(np.int16).astype(np.int32)
+    bits <<= 13
+    bits &= -0x70002000  # the sign, five bits of exponent and ten of fraction
+    return bits.view(np.float32) * np.float32(2.0**112)
+
+
+class Prices:
+    """Log10 probabilities of n-grams, worked out once while they are remembered.
+
+    Each has one place, given by a hash, that a later n-gram may take over.
+    """
+
+    def __init__(self, mixer: Mixer, table: np.ndarray, bits: int = PRICE_BITS) -> None:
+        self.mixer, self.table, self.shift = mixer, table, np.uint64(64 - bits)
+        self.grams, self.prices = np.full(1 << bits, _WORD), np.zeros(1 << bits)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        at = (grams * _ODD[0] >> self.shift).astype(np.int64)
+        found = self.prices[at]
+        new = np.flatnonzero(self.grams[at] != grams)
+        if len(new):
+            missing, of = np.unique(grams[new], return_inverse=True)
+            priced = self.mixer.log10_probabilities(self.table, missing)
+            found[new] = priced[of]
+            at = (missing * _ODD[0] >> self.shift).astype(np.int64)
+            # Of several n-grams with one place, the same one leaves both its values.
+            at, last = np.unique(at, return_index=True)
+            self.grams[at], self.prices[at] = missing[last], priced[last]
+        return found
+
+
 @dataclass
 class Mixer:
     """Weighs the orders' predictions, then refines the result."""
@@ -168,10 +202,10 @@ class Mixer:
             part = slice(start, start + PRICED_AT_ONCE)
             chance = np.ones(len(grams[part]))
             for bit, (slots, truth) in enumerate(_bits(grams[part])):
-                inputs = np.take(table, slots).astype(np.float32)
+                inputs = _widened(np.take(table, slots))
                 odds = self.mix(bit, inputs, np.count_nonzero(inputs, axis=0))
                 low, share = self._buckets(odds)
-                refined = self.refined[bit, low] * (1 - share) + self.refined[bit, low + 1] * share
+                refined = np.take(self.refined[bit], low) * (1 - share) + np.take(self.refined[bit], low + 1) * share
                 one = (1 / (1 + np.exp(-odds)) + refined) / 2
                 chance *= np.where(truth, one, 1 - one)
             total[part] = np.log10(chance)
@@ -191,27 +225,33 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     Tasks add up their own counts and pass them on when they hold millions of
     keys, so memory stays bounded and frequent keys travel rarely.
     """
+    parts = (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // PART_BYTES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             keys, counts = held.pop()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            hashes = keys * _ODD[0]
+            order = np.argsort(hashes)
+            return pack_counts(keys[order], counts[order], hashes[order], parts)
 
         for _, data in _slices(batches, 0):
             held += [np.unique(keys, return_counts=True) for keys in (_tokens(data)[0], _grams(data))]
             if sum(len(k) for k, _ in held) > 2 * HELD_KEYS:
                 held = [_merge(*map(np.concatenate, zip(*held)))]
                 if len(held[0][0]) > HELD_KEYS:
-                    yield flush()
+                    yield from flush()
         if held:
             held = [_merge(*map(np.concatenate, zip(*held)))]
-            yield flush()
+            yield from flush()
 
-    counted = with_python_workers(texts.select("text")).mapInArrow(run, "key long, n long")
+    counted = (
+        with_python_workers(texts.select("text")).mapInArrow(run, PACKED_COUNTS)
+        .groupBy("part").applyInArrow(lambda packed: pa.table(add_counts(packed), names=["key", "n"]), "key long, n long")
+    )
     # In the order of a hash, as learning needs n-grams of all kinds side by side.
-    return counted.groupBy("key").agg(F.sum("n").alias("n")).sortWithinPartitions(F.xxhash64("key"))
+    return counted.repartition("key").sortWithinPartitions(F.xxhash64("key"))
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,20 +376,10 @@ def score_texts(documents: DataFrame, training: DataFrame, max_sent_words: int =
     names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = table_sent.value
-        priced, prices = np.empty(0, dtype=np.uint64), np.empty(0)
+        prices = Prices(mixer, table_sent.value)
         for batch, data in _slices(batches, 2):
             sizes = np.array([len(d) + 1 for d in data])
-            starts = np.cumsum(sizes) - sizes
-            grams, of = np.unique(_grams(data), return_inverse=True)
-            # An n-gram has one price, worked out once while a task remembers it.
-            at = np.searchsorted(priced, grams)
-            new = np.ones(len(grams), dtype=bool)
-            new[at < len(priced)] = priced[at[at < len(priced)]] != grams[at < len(priced)]
-            priced, prices = np.insert(priced, at[new], grams[new]), np.insert(prices, at[new], mixer.log10_probabilities(table, grams[new]))
-            scores = np.add.reduceat(prices[np.searchsorted(priced, grams)][of], starts)
-            if len(priced) > HELD_KEYS:
-                priced, prices = priced[:0], prices[:0]
+            scores = np.add.reduceat(prices.of(_grams(data)), np.cumsum(sizes) - sizes)
             tokens, n = _tokens(data)
             known, base = np.zeros(len(n), dtype=np.int64), np.zeros(len(n))
             if sent:

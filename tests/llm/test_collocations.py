@@ -60,7 +60,7 @@ def test_word_longer_than_a_chunk_is_one_word(spark):
 def test_proposed_phrases_travel_packed():
     text = " ".join(f"w{i}" for i in range(5_000))
     texts = collocations.pa.record_batch({"lang": ["en"], "text": [text]})
-    for total, ranges in ((len(text), 1), (7 << 20, 4)):
+    for total, parts in ((len(text), 1), (7 << 20, 4)):
         rows = [r for b in collocations._propose(iter([texts]), None, 0, total, 1 << 20) for r in b.to_pylist()]
-        assert len(rows) == 2 * ranges and {r["range"] for r in rows} == set(range(ranges))
-        assert sum(len(r["phrases"]) for r in rows) == sum(len(r["counts"]) for r in rows) == 8 * 9_999
+        assert len(rows) == 2 * parts and {r["part"] for r in rows} == set(range(parts))
+        assert sum(len(r["keys"]) for r in rows) == sum(len(r["counts"]) for r in rows) == 8 * 9_999
