@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored, unused_name, with_python_workers, with_row_key
+from meteolake.llm.common import stored, unused_name, with_python_workers, with_row_key, word_hashes
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
@@ -52,7 +52,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def shingle_hashes(text: str | None) -> np.ndarray:
     """A hash of every five-word shingle, in order; A-Z count as lower case."""
     words = (text or "").encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    hashes = word_hashes(words)
     n = len(words) - SHINGLE_WORDS + 1
     total = np.zeros(max(n, 0), dtype=np.uint64)
     for i in range(SHINGLE_WORDS if n > 0 else 0):
@@ -81,20 +81,23 @@ def compact_windows(shingles: np.ndarray, search: int = 0) -> tuple[np.ndarray,
     hashes = (shingles ^ own) * _ODD[-HASH_FUNCTIONS:, None]
     hashes ^= hashes >> np.uint64(32)
     # A centre is the least hash of some passage around it.
-    least = np.pad(_slide(hashes, SPAN, np.minimum), ((0, 0), (SPAN - 1, SPAN - 1)))
+    least = np.zeros((HASH_FUNCTIONS, n + SPAN - 1), dtype=np.uint64)
+    least[:, SPAN - 1 : n] = _slide(hashes, SPAN, np.minimum)
     functions, centres = np.nonzero(_slide(least, SPAN, np.maximum) == hashes)
     values = hashes[functions, centres]
-    left = [0] * len(centres)
-    at, of, value = centres.tolist(), functions.tolist(), values.tolist()
-    path: list[int] = []  # the right edge of the Cartesian tree so far
-    for i in range(len(at)):
-        if i and of[i] != of[i - 1]:
-            path = []
-        while path and value[path[-1]] > value[i]:
-            path.pop()
-        left[i] = at[path[-1]] + 1 if path else 0
-        path.append(i)
-    return functions, values, centres, np.maximum(left, centres - REACH)
+    # A window starts after the nearest lower hash before its centre.
+    left = np.maximum(centres - REACH, 0)
+    unsettled, back = np.arange(len(centres)), 0
+    while len(unsettled):
+        back += 1
+        unsettled = unsettled[unsettled >= back]
+        before = unsettled - back
+        near = (functions[before] == functions[unsettled]) & (centres[before] >= left[unsettled])
+        unsettled, before = unsettled[near], before[near]
+        lower = values[before] <= values[unsettled]
+        left[unsettled[lower]] = centres[before[lower]] + 1
+        unsettled = unsettled[~lower]
+    return functions, values, centres, left
 
 
 def signatures(shingles: np.ndarray, search: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -254,10 +257,14 @@ def _verify(batches: Iterator[pa.RecordBatch], search: int) -> Iterator[pa.Recor
 
     Such a signature has a row of its own, with no words and itself as ``first_word``.
     """
+    last, b, signed = None, np.empty(0, dtype=np.uint64), None
     for batch in batches:
         rows = []
         for row, other, shifts, text, other_text in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            a, b = shingle_hashes(text), shingle_hashes(other_text)
+            a = shingle_hashes(text)
+            # The join leaves the pairs of one other text side by side.
+            if other != last:
+                last, b, signed = other, shingle_hashes(other_text), None
             same, shift_at = _matches(a, b, shifts)
             found = _passages(text, same, shift_at)
             rows += [(row, other, *passage) for passage in found]
@@ -266,7 +273,8 @@ def _verify(batches: Iterator[pa.RecordBatch], search: int) -> Iterator[pa.Recor
             if same.any():
                 keys, places = signatures(a, search)
                 keys = keys[same[places]]
-                rows += [(row, other, key, 0, 0, 0) for key in keys[np.isin(keys, signatures(b, search)[0])].tolist()]
+                signed = signatures(b, search)[0] if signed is None else signed
+                rows += [(row, other, key, 0, 0, 0) for key in keys[np.isin(keys, signed)].tolist()]
         if rows:
             yield _batch(list(zip(*rows)), _FOUND)
 
@@ -342,31 +350,33 @@ def _may_be_alike(around: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return pairs
 
 
-def link_alike(row: np.ndarray, place: np.ndarray, around: np.ndarray) -> list[tuple[int, int, int]]:
+def link_alike(
+    row: np.ndarray, place: np.ndarray, around: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]] | None = None
+) -> list[tuple[int, int, int]]:
     """Links between texts with one signature, in order of their rows.
 
     ``around`` has the shingles around the signature's place, a column for each
-    text. Each two texts are compared, unless links join them already. A link
-    has the later row, the earlier one and the distance between matching shingles.
+    text; ``runs`` is what :func:`_may_be_alike` gives for them. Each two texts are
+    compared, unless links join them already. A link has the later row, the
+    earlier one and the distance between matching shingles.
     """
     group, links = np.arange(len(row)), []
     # Places beyond a text are like nothing.
-    # Places beyond a text are like nothing.
     ones = np.where(around == 0, np.uint16(65_535), around)
-    runs = _may_be_alike(around)
-    for i in range(len(row) - 1):
-        left = group[i + 1 :] != group[i]
-        if not left.any():
-            continue
-        left = i + 1 + np.flatnonzero(left & np.logical_or.reduce([b[i + 1 :] == a[i] for a, b in runs]))
-        for extra in sorted(range(-EXTRA_WORDS, EXTRA_WORDS + 1), key=abs):
-            if not len(left):
-                break
-            alike = left[_alike(ones[:, i], around[:, left], extra)]
-            links += [(row[j], row[i], place[j] - place[i] - e) for j in alike.tolist() for e in {0, extra}]
-            if len(alike):
-                group[np.isin(group, group[alike])] = group[i]
-                left = left[group[left] != group[i]]
+    runs, step = runs or _may_be_alike(around), COMPARED_AT_ONCE // len(row) + 1
+    for start in range(0, len(row), step):
+        maybe = np.logical_or.reduce([b == a[start : start + step, None] for a, b in runs])
+        maybe = np.triu(maybe, start + 1)
+        for i in (start + np.flatnonzero(maybe.any(axis=1))).tolist():
+            left = np.flatnonzero(maybe[i - start] & (group != group[i]))
+            for extra in sorted(range(-EXTRA_WORDS, EXTRA_WORDS + 1), key=abs):
+                if not len(left):
+                    break
+                alike = left[_alike(ones[:, i], around[:, left], extra)]
+                links += [(row[j], row[i], place[j] - place[i] - e) for j in alike.tolist() for e in {0, extra}]
+                if len(alike):
+                    group[np.isin(group, group[alike])] = group[i]
+                    left = left[group[left] != group[i]]
     return links
 
 
@@ -382,9 +392,10 @@ def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         around = np.frombuffer(b"".join(table.column(5).to_pylist()), dtype=np.uint16).reshape(len(key), -1)
         new = (key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
         edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(key)]
+        runs = _may_be_alike(around.T)
         found = [
             link for a, b in zip(edges, edges[1:]) if b - a > 1
-            for link in link_alike(row[a:b], place[a:b], np.ascontiguousarray(around[a:b].T))
+            for link in link_alike(row[a:b], place[a:b], np.ascontiguousarray(around[a:b].T), [(x[a:b], y[a:b]) for x, y in runs])
         ]
         if found:
             yield _batch(list(zip(*found)), ["row", "other", "shift"])

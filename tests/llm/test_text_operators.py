@@ -316,3 +316,15 @@ def test_mix_keeps_columns_with_clashing_names(spark):
     plain, mixed = (mixing.mix_sources(d).orderBy("doc_id").collect() for d in (docs, clashing))
     assert [(r.mix_slot, r.mix_part, r.mix_offset) for r in mixed] == [(r.mix_slot, r.mix_part, r.mix_offset) for r in plain]
     assert {r.mix_source for r in mixed} == {7}
+
+
+def test_a_text_is_hashed_once_for_all_pairs_it_is_in(monkeypatch):
+    shared = " ".join(f"w{i}" for i in range(60))
+    hashed, plain = [], passages.shingle_hashes
+    monkeypatch.setattr(passages, "shingle_hashes", lambda text: hashed.append(text) or plain(text))
+    pairs = pa.record_batch({
+        "row": [2, 3, 4], "other": [1, 1, 1], "shifts": [[0]] * 3, "text": [shared + f" {i}" for i in range(3)], "other_text": [shared] * 3,
+    })
+    (found,) = passages._verify(iter([pairs]), 0)
+    # A similar passage may end in a word of its own.
+    assert found["n_words"].to_pylist() == [61] * 3 and hashed.count(shared) == 1
